@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode whitespace: tab..carriage return, file/group/record/unit separators,
@@ -63,12 +63,20 @@ def remove_stop_words(tok: Column, stop_words) -> Column:
 
 
 def ngrams_of(tok: Column, n: int) -> Column:
-    """All n-grams of consecutive tokens, joined by one space."""
+    """All n-grams of consecutive tokens, joined by one space.
+
+    ``tok`` should be a column reference: it is read several times, and an inline
+    expression would be re-evaluated for each use.
+    """
     if n == 1:
         return tok
     size = F.size(tok)
-    grams = F.transform(F.sequence(F.lit(1), size - n + 1),
-                        lambda i: F.array_join(F.slice(tok, i, n), " "))
+    shifted = [F.slice(tok, k + 1, F.greatest(size - n + 1, F.lit(0))) for k in range(n)]
+    if n == 2:
+        grams = F.zip_with(shifted[0], shifted[1], lambda a, b: F.concat(a, F.lit(" "), b))
+    else:
+        zipped = F.arrays_zip(*[s.alias(f"t{k}") for k, s in enumerate(shifted)])
+        grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[f"t{k}"] for k in range(n)]))
     return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
@@ -78,9 +86,14 @@ def ngram_terms(tok: Column, ngram_min: int = 1, ngram_max: int = 1) -> Column:
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
-def text_terms(text, ngram_min: int = 1, ngram_max: int = 1, stop_words=None) -> Column:
-    """Tokens of a text column turned into n-gram terms; stop words go before n-grams form."""
-    tok = tokens(text)
+def with_terms(df: DataFrame, text_col: str, out_col: str = "terms", ngram_min: int = 1,
+               ngram_max: int = 1, stop_words=None) -> DataFrame:
+    """Adds an n-gram term array; tokens are projected once, before n-grams form.
+
+    Stop words go before n-grams form.
+    """
+    tok = tokens(text_col)
     if stop_words:
         tok = remove_stop_words(tok, stop_words)
-    return ngram_terms(tok, ngram_min, ngram_max)
+    tmp = f"__tok_{out_col}"
+    return df.withColumn(tmp, tok).withColumn(out_col, ngram_terms(F.col(tmp), ngram_min, ngram_max)).drop(tmp)
