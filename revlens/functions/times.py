@@ -5,22 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shape: date, 'T' or space, time with seconds, optional fraction, optional
-# offset (Z or +hh:mm). Anything else, including words such as "now", is NULL.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+# Accepted shape: a date, optionally followed by 'T' or a space and hh:mm with
+# optional seconds and fraction, and an optional offset (Z or +hh:mm). Anything
+# else, including words such as "now", parses to NULL.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def parse_iso_timestamp(c) -> Column:
-    """Parses ISO-8601 text; offsets are honoured and no offset means UTC."""
-    s = F.col(c) if isinstance(c, str) else c
-    s = F.trim(s)
-    norm = F.regexp_replace(s, " ", "T")
-    norm = F.when(norm.rlike(r"(Z|[+-]\d{2}:\d{2})$"), norm).otherwise(F.concat(norm, F.lit("Z")))
-    return F.when(s.rlike(ISO_PATTERN), _try_ts(norm))
-
-
-def _try_ts(c: Column) -> Column:
-    return F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    """Parses ISO-8601 text to a timestamp; offsets are honoured and no offset means UTC."""
+    s = F.trim(F.col(c) if isinstance(c, str) else c)
+    # a bare date gets midnight; a time without offset gets Z
+    full = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2})((?:Z|[+-]\d{2}:\d{2})?)$", "$1T00:00$2")
+    full = F.regexp_replace(full, r"^(.*[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)$", "$1Z")
+    parsed = F.try_to_timestamp(full, F.lit("yyyy-MM-dd['T'][' ']HH:mm[:ss][.SSSSSS]XXX"))
+    return F.when(s.rlike(ISO_PATTERN), parsed)
 
 
 def first_present(*cols) -> Column:

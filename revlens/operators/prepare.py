@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import sentiment_from_rating
+from revlens.functions.rows import long_rows
 from revlens.functions.text import char_length, clean_text, strip_ws
 from revlens.operators.ranking import rank_within
 
@@ -98,11 +99,10 @@ def ingest_public_reviews(source: DataFrame, max_rows_total: int = 15000, seed:
 
 def ingest_report(source: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows seen, converted, dropped, and kept per class and per rating, as (metric, key, value)."""
-    seen = canonicalize_counts(source).select(
-        F.explode(F.array(
-            F.struct(F.lit("rows_seen").alias("metric"), F.lit("").alias("key"), F.col("seen").alias("value")),
-            F.struct(F.lit("rows_converted"), F.lit(""), F.col("converted")),
-            F.struct(F.lit("rows_dropped"), F.lit(""), F.col("dropped")))).alias("m")).select("m.*")
+    seen = canonicalize_counts(source).select(F.explode(long_rows(["metric", "key", "value"], [
+        ("rows_seen", "", F.col("seen")),
+        ("rows_converted", "", F.col("converted")),
+        ("rows_dropped", "", F.col("dropped"))])).alias("m")).select("m.*")
     by_class = kept.groupBy("sentiment").agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("kept_per_class").alias("metric"), F.col("sentiment").alias("key"), "value")
     by_rating = kept.groupBy("rating").agg(F.count(F.lit(1)).alias("value")).select(

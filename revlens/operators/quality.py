@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import LABELS
+from revlens.functions.rows import long_rows
 from revlens.functions.text import char_length, clean_text, default_stop_words, strip_ws, with_terms
 from revlens.sources.tables import REVIEW_COLUMNS
 
@@ -205,10 +206,9 @@ def validate_review_table(reviews: DataFrame, min_length: int = 20, max_length:
     labels = label_domain_check(reviews).groupBy().agg(
         F.count_if(F.col("kind") == "invalid").cast("double").alias("invalid_sentiment"),
         F.count_if(F.col("kind") == "missing").cast("double").alias("missing_classes"))
-    labels_long = labels.select(F.explode(F.array(
-        F.struct(F.lit("invalid_sentiment").alias("check"), F.col("invalid_sentiment").alias("value")),
-        F.struct(F.lit("missing_classes").alias("check"), F.col("missing_classes").alias("value")))).alias(
-        "m")).select("m.*")
+    labels_long = labels.select(F.explode(long_rows(["check", "value"], [
+        ("invalid_sentiment", F.col("invalid_sentiment")),
+        ("missing_classes", F.col("missing_classes"))])).alias("m")).select("m.*")
     conflicts = label_conflicts(reviews).groupBy().agg(
         F.count(F.lit(1)).cast("double").alias("value")).select(F.lit("label_conflicts").alias("check"), "value")
     imbalance = imbalance_ratio(reviews).select(F.lit("class_imbalance_ratio").alias("check"),

@@ -65,3 +65,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for a job's own output."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+def materialize(df, name: str):
+    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
+
+    Cuts the lineage of a result that several later steps reuse, and survives the
+    loss of any executor, unlike a cached or locally checkpointed copy.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
