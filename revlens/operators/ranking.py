@@ -59,3 +59,22 @@ def rank_within(df: DataFrame, group_cols: list[str], order_col: str, tie_cols:
         ranked = ranked.where(F.col(rank_col) <= max_rank)
     ranked = ranked.drop(bcol, "__offset")
     return ranked.drop("__neg_order") if descending else ranked
+
+
+def running_totals(df: DataFrame, bucket_col: str, order_cols: list, value_cols: list[str],
+                   prefix: str = "cum_") -> DataFrame:
+    """Adds ``prefix + v`` = running sum of each value column in ``order_cols`` order.
+
+    ``bucket_col`` must be monotone in the order (e.g. the day of a timestamp). Sums
+    per bucket form a small table whose running offsets are added to a running sum
+    inside each bucket, so no single task sees the whole timeline.
+    """
+    totals = df.groupBy(bucket_col).agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
+    w = Window.partitionBy(F.lit(0)).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col(bucket_col).alias("__ob"),
+                            *[F.coalesce(F.sum(f"__t_{v}").over(w), F.lit(0)).alias(f"__o_{v}") for v in value_cols])
+    joined = df.join(offsets, F.col(bucket_col) == F.col("__ob"), "inner").drop("__ob")
+    inner = Window.partitionBy(bucket_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    for v in value_cols:
+        joined = joined.withColumn(prefix + v, F.col(f"__o_{v}") + F.sum(v).over(inner))
+    return joined.drop(*[f"__o_{v}" for v in value_cols])
