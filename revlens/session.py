@@ -26,9 +26,12 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "revlens",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "12g") -> SparkSession:
+    """A session with the settings above; in local mode the driver heap holds all tasks."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(BASE_CONF)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
