@@ -62,19 +62,31 @@ def rank_within(df: DataFrame, group_cols: list[str], order_col: str, tie_cols:
 
 
 def running_totals(df: DataFrame, bucket_col: str, order_cols: list, value_cols: list[str],
-                   prefix: str = "cum_") -> DataFrame:
-    """Adds ``prefix + v`` = running sum of each value column in ``order_cols`` order.
+                   prefix: str = "cum_", group_cols: list[str] | None = None, how: str = "sum") -> DataFrame:
+    """Adds ``prefix + v`` = running sum (or max) of each value column in ``order_cols`` order,
+    within ``group_cols`` if given.
 
-    ``bucket_col`` must be monotone in the order (e.g. the day of a timestamp). Sums
-    per bucket form a small table whose running offsets are added to a running sum
-    inside each bucket, so no single task sees the whole timeline.
+    ``bucket_col`` must be monotone in the order (e.g. the day of a timestamp). Totals
+    per (group, bucket) form a small table whose running offsets are combined with a
+    running aggregate inside each bucket, so no single task sees a whole timeline.
     """
-    totals = df.groupBy(bucket_col).agg(*[F.sum(v).alias(f"__t_{v}") for v in value_cols])
-    w = Window.partitionBy(F.lit(0)).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col(bucket_col).alias("__ob"),
-                            *[F.coalesce(F.sum(f"__t_{v}").over(w), F.lit(0)).alias(f"__o_{v}") for v in value_cols])
-    joined = df.join(offsets, F.col(bucket_col) == F.col("__ob"), "inner").drop("__ob")
-    inner = Window.partitionBy(bucket_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    group_cols = group_cols or []
+    agg = F.sum if how == "sum" else F.max
+    totals = df.groupBy(*group_cols, bucket_col).agg(*[agg(v).alias(f"__t_{v}") for v in value_cols])
+    w = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))).orderBy(
+        bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [f"__og{i}" for i in range(len(group_cols))]
+    offsets = totals.select(*[F.col(c).alias(r) for c, r in zip(group_cols, renamed)],
+                            F.col(bucket_col).alias("__ob"),
+                            *[agg(f"__t_{v}").over(w).alias(f"__o_{v}") for v in value_cols])
+    cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(group_cols, renamed)] + [F.col(bucket_col) == F.col("__ob")]
+    joined = df.join(offsets, cond, "inner").drop("__ob", *renamed)
+    inner = Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0)
     for v in value_cols:
-        joined = joined.withColumn(prefix + v, F.col(f"__o_{v}") + F.sum(v).over(inner))
+        running = agg(v).over(inner)
+        if how == "sum":
+            joined = joined.withColumn(prefix + v, F.coalesce(F.col(f"__o_{v}"), F.lit(0)) + running)
+        else:
+            joined = joined.withColumn(prefix + v, F.greatest(F.col(f"__o_{v}"), running))
     return joined.drop(*[f"__o_{v}" for v in value_cols])
