@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import LABELS, is_label, sentiment_from_rating
-from revlens.functions.text import clean_text
+from revlens.functions.text import clean_text as clean_text_expr
 from revlens.operators import drift as drift_ops
 from revlens.operators import evaluate as eval_ops
 from revlens.operators import feedback as fb_ops
@@ -63,8 +63,8 @@ def filter_eligible(spark, base_dir):
     return prep_ops.filter_eligible(_t(spark, base_dir, "source_reviews"))
 
 
-def clean_text_report(spark, base_dir):
-    return _t(spark, base_dir, "source_reviews").select("seq", clean_text("text").alias("cleaned"))
+def clean_text(spark, base_dir):
+    return _t(spark, base_dir, "source_reviews").select("seq", clean_text_expr("text").alias("cleaned"))
 
 
 def balanced_sample(spark, base_dir):
