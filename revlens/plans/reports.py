@@ -424,3 +424,15 @@ def service_health(spark, base_dir):
 
 def table_dir(base_dir: str) -> str:
     return os.path.abspath(base_dir)
+
+
+def sustained_alerts(spark, base_dir):
+    from revlens.operators.alerts import evaluate_alerts
+    return evaluate_alerts(_requests(spark, base_dir), _t(spark, base_dir, "metric_samples"),
+                           _t(spark, base_dir, "drift_checks"), _t(spark, base_dir, "stage_timings"))
+
+
+def lifecycle_summary(spark, base_dir):
+    from revlens.plans.lifecycle import run_lifecycle
+    return run_lifecycle(spark, _t(spark, base_dir, "source_reviews"), _t(spark, base_dir, "feedback_lines"),
+                         _t(spark, base_dir, "model_candidates"), scratch_path(spark, "lifecycle"), SEED, AS_OF)
