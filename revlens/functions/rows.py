@@ -15,3 +15,14 @@ def long_rows(names: list[str], rows: list[tuple]) -> Column:
         return v if isinstance(v, Column) else F.lit(v)
 
     return F.array(*[F.struct(*[lit_or_col(v).alias(n) for n, v in zip(names, row)]) for row in rows])
+
+
+def settle(df):
+    """Returns ``df`` with every column computed once, before later filters.
+
+    Catalyst pushes a filter on a derived column below the projection that derives
+    it, inlining the expression into the filter, where it is evaluated again without
+    common-subexpression elimination. Passing the rows through a one-row generator
+    keeps filters on these columns above it, so costly parsing runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

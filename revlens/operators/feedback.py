@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import LABELS, rating_from_label
-from revlens.functions.rows import long_rows
+from revlens.functions.rows import long_rows, settle
 from revlens.functions.text import char_length, clean_text, strip_ws
 from revlens.functions.times import first_present, parse_iso_timestamp
 
@@ -40,7 +40,7 @@ def read_feedback_log(lines: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("tag", tag)
     fields = [F.when(F.col("tag").isNull(), F.try_variant_get("__v", f"$.{name}", "string")).alias(name)
               for name in FEEDBACK_FIELDS]
-    return parsed.select("line_id", "log_file", "line_no", "tag", *fields)
+    return settle(parsed.select("line_id", "log_file", "line_no", "tag", *fields))
 
 
 def feedback_time(scan: DataFrame | None = None) -> Column:
@@ -71,14 +71,14 @@ def validate_feedback(scan: DataFrame, min_length: int = 20, max_length: int = 3
               .when(F.col("__pred") == F.col("__act"), "not_a_correction"))
     v = v.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return v.select(
+    return settle(v.select(
         "line_id", "log_file", "line_no", "reason",
         F.when(ok, F.concat(F.lit("feedback-"), F.col("line_no").cast("string"))).alias("feedback_id"),
         F.when(ok, F.col("__text")).alias("review_text"),
         F.when(ok, F.col("__pred")).alias("predicted_sentiment"),
         F.when(ok, F.col("__act")).alias("actual_sentiment"),
         F.when(ok, F.coalesce(F.col("source"), F.lit("feedback"))).alias("source"),
-        F.when(ok, F.coalesce(F.col("__time"), F.lit(UNKNOWN_TIME).cast("timestamp"))).alias("submitted_at"))
+        F.when(ok, F.coalesce(F.col("__time"), F.lit(UNKNOWN_TIME).cast("timestamp"))).alias("submitted_at")))
 
 
 def _newest_first_key() -> Column:

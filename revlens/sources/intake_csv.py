@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.rows import settle
+
 REVIEW_FIELDS = ("review_id", "review_text", "rating", "sentiment", "source", "ingested_at")
 REQUIRED_FIELDS = ("review_text",)
 
@@ -68,7 +70,7 @@ def parse_csv_files(files: DataFrame, id_col: str = "file_id", content_col: str
     for name in REQUIRED_FIELDS:
         missing = missing | ~F.array_contains("__header", F.lit(name))
     cols.append(missing.alias("missing_required"))
-    return recs.select(*cols)
+    return settle(recs.select(*cols))
 
 
 def file_headers(files: DataFrame, id_col: str = "file_id", content_col: str = "content") -> DataFrame:

@@ -74,7 +74,7 @@ def test_latest_corrections_and_merge_idempotent(spark):
     assert len(keys) == 50
     corr = FB.feedback_to_reviews(latest)
     train = read_table(spark, data_dir(), "review_rows").select("row_no", "review_id", "review_text", "rating",
-                                                                "sentiment", "source").limit(300)
+                                                                "sentiment", "source").orderBy("row_no").limit(300)
     once = FB.merge_feedback(train, corr)
     again = FB.merge_feedback(once.withColumn("row_no", F.monotonically_increasing_id()), corr)
     assert once.count() == again.count()
