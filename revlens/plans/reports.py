@@ -436,3 +436,8 @@ def lifecycle_summary(spark, base_dir):
     from revlens.plans.lifecycle import run_lifecycle
     return run_lifecycle(spark, _t(spark, base_dir, "source_reviews"), _t(spark, base_dir, "feedback_lines"),
                          _t(spark, base_dir, "model_candidates"), scratch_path(spark, "lifecycle"), SEED, AS_OF)
+
+
+def invalid_input_rates(spark, base_dir):
+    """Five-minute invalid-input (422) request rates per reason."""
+    return tel_ops.invalid_input_rates(_requests(spark, base_dir))

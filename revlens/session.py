@@ -76,7 +76,9 @@ def materialize(df, name: str):
     Cuts the lineage of a result that several later steps reuse, and survives the
     loss of any executor, unlike a cached or locally checkpointed copy.
     """
+    from revlens.sources.tables import spread_rows
+
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spread_rows(spark.read.parquet(path))
