@@ -88,12 +88,24 @@ def ngram_terms(tok: Column, ngram_min: int = 1, ngram_max: int = 1) -> Column:
 
 def with_terms(df: DataFrame, text_col: str, out_col: str = "terms", ngram_min: int = 1,
                ngram_max: int = 1, stop_words=None) -> DataFrame:
-    """Adds an n-gram term array; tokens are projected once, before n-grams form.
+    """Adds an n-gram term array; stop words go before n-grams form.
 
-    Stop words go before n-grams form.
+    The token array is bound once to a lambda variable and every n-gram size reads
+    that variable, so the optimizer cannot copy the tokenizing regex into each use.
     """
     tok = tokens(text_col)
     if stop_words:
         tok = remove_stop_words(tok, stop_words)
-    tmp = f"__tok_{out_col}"
-    return df.withColumn(tmp, tok).withColumn(out_col, ngram_terms(F.col(tmp), ngram_min, ngram_max)).drop(tmp)
+    if ngram_min == ngram_max == 1:
+        return df.withColumn(out_col, tok)
+    terms = F.element_at(F.transform(F.array(tok), lambda t: ngram_terms(t, ngram_min, ngram_max)), 1)
+    return df.withColumn(out_col, terms)
+
+
+def explode_terms(terms_col: str) -> Column:
+    """One row per term; a row without terms gives one NULL to be filtered out.
+
+    The outer form keeps the optimizer from copying the whole term expression into
+    an inferred non-empty filter below the explode.
+    """
+    return F.explode_outer(terms_col)

@@ -35,6 +35,29 @@ def split_by_time(reviews: DataFrame, cutoff=DEFAULT_CUTOFF, time_col: str = "in
     return reviews.where(F.col(time_col) < c), reviews.where(F.col(time_col) >= c)
 
 
+def id_term_counts(rows: DataFrame, ngram_min: int = 1, ngram_max: int = 2, stop_words=None,
+                   id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
+    """(id, term, count) with rows hash-partitioned by id once, up front.
+
+    Counting per (id, term) and every per-row sum later run inside those partitions,
+    and one such table feeds the vocabulary, the top terms and the TF-IDF moments,
+    so each text is tokenized once per report.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_id = rows.select(id_col, text_col).repartition(parts, id_col)
+    return term_counts(by_id, id_col, text_col, ngram_min, ngram_max, _stop(stop_words))
+
+
+def term_stats(counts: DataFrame) -> DataFrame:
+    """(term, df, total): rows holding the term and its occurrences."""
+    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").alias("total"))
+
+
+def most_frequent(stats: DataFrame, k: int) -> DataFrame:
+    """The k terms with most occurrences, ties alphabetical (a top-k, at most k rows)."""
+    return stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(int(k))
+
+
 def tracked_vocabulary(rows: DataFrame, n_terms: int = 50, ngram_min: int = 1, ngram_max: int = 2,
                        stop_words=None, id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
     """The ``n_terms`` most frequent terms (ties alphabetical) with their idf on ``rows``."""
@@ -42,18 +65,13 @@ def tracked_vocabulary(rows: DataFrame, n_terms: int = 50, ngram_min: int = 1, n
     return fit_vocabulary(counts, id_col, rows.count(), min_df=1, max_features=n_terms)
 
 
-def tfidf_moments(rows: DataFrame, terms: DataFrame, ngram_min: int = 1, ngram_max: int = 2, stop_words=None,
-                  id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
-    """(term, mean, variance) of L2-normalized TF-IDF weights over ALL rows.
+def moments_from_counts(counts: DataFrame, terms: DataFrame, n_rows: int, id_col: str = "row_no") -> DataFrame:
+    """(term, mean, variance) of L2-normalized TF-IDF weights over ``n_rows`` rows.
 
-    idf is refitted on ``rows`` for the given terms; weights are normalized over
-    those terms only; rows without them count as zeros. Variance is population
-    variance floored at 0.
+    ``counts`` is (id, term, count) partitioned by id; idf is refitted on it for the
+    given terms; weights are normalized over those terms only; rows without them
+    count as zeros. Variance is population variance floored at 0.
     """
-    stops = _stop(stop_words)
-    n_rows = rows.count()
-    counts = term_counts(rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), id_col),
-                         id_col, text_col, ngram_min, ngram_max, stops)
     # the tracked vocabulary holds n_terms rows
     tracked = F.broadcast(terms.select("term"))
     in_vocab = counts.join(tracked, "term", "inner")
@@ -72,6 +90,13 @@ def tfidf_moments(rows: DataFrame, terms: DataFrame, ngram_min: int = 1, ngram_m
                                                  F.lit(0.0)).alias("variance"))
 
 
+def tfidf_moments(rows: DataFrame, terms: DataFrame, ngram_min: int = 1, ngram_max: int = 2, stop_words=None,
+                  id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
+    """(term, mean, variance) of L2-normalized TF-IDF weights over ALL rows (see moments_from_counts)."""
+    counts = id_term_counts(rows, ngram_min, ngram_max, stop_words, id_col, text_col)
+    return moments_from_counts(counts, terms, rows.count(), id_col)
+
+
 def drift_baseline(rows: DataFrame, n_terms: int = 50, top_k: int = 25, vocabulary_cap: int = 100,
                    stop_words=None, id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
     """Baseline statistics as (section, key, value).
@@ -79,8 +104,8 @@ def drift_baseline(rows: DataFrame, n_terms: int = 50, top_k: int = 25, vocabula
     Sections: sentiment_prior, rating_prior (shares), length (mean, variance,
     median, p95, p99, min, max), vocabulary_size (min(cap, terms)), top_terms
     (count of the top_k terms), tfidf_mean and tfidf_variance per tracked term.
+    The tracked terms are the n_terms most frequent of the same term counts.
     """
-    stops = _stop(stop_words)
     total = F.sum("n").over(Window.partitionBy(F.lit(0)))
     s_prior = (rows.groupBy(F.col("sentiment").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
                .select(F.lit("sentiment_prior").alias("section"), "key", (F.col("n") / total).alias("value")))
@@ -91,15 +116,14 @@ def drift_baseline(rows: DataFrame, n_terms: int = 50, top_k: int = 25, vocabula
     length = stats.select(F.explode(long_rows(["section", "key", "value"],
                                               [("length", k, F.col(k).cast("double")) for k in keys])).alias("r")
                           ).select("r.*")
-    counts = term_counts(rows, id_col, text_col, 1, 2, stops)
-    per_term = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    counts = id_term_counts(rows, 1, 2, stop_words, id_col, text_col)
+    per_term = term_stats(counts)
     vocab_size = per_term.groupBy().agg(F.least(F.count(F.lit(1)), F.lit(vocabulary_cap)).cast("double")
                                         .alias("value")).select(F.lit("vocabulary_size").alias("section"),
                                                                 F.lit("terms").alias("key"), "value")
-    top = per_term.orderBy(F.col("total").desc(), F.col("term").asc()).limit(top_k).select(
+    top = most_frequent(per_term, top_k).select(
         F.lit("top_terms").alias("section"), F.col("term").alias("key"), F.col("total").cast("double").alias("value"))
-    tracked = tracked_vocabulary(rows, n_terms, 1, 2, stops, id_col, text_col)
-    moments = tfidf_moments(rows, tracked, 1, 2, stops, id_col, text_col)
+    moments = moments_from_counts(counts, most_frequent(per_term, n_terms), rows.count(), id_col)
     means = moments.select(F.lit("tfidf_mean").alias("section"), F.col("term").alias("key"), F.col("mean").alias("value"))
     variances = moments.select(F.lit("tfidf_variance").alias("section"), F.col("term").alias("key"),
                                F.col("variance").alias("value"))
@@ -141,8 +165,9 @@ def feature_drift(baseline: DataFrame, current: DataFrame, n_terms: int = 50, st
     side on unigrams only, so tracked bigrams read 0.
     """
     stops = _stop(stop_words)
-    tracked = tracked_vocabulary(baseline, n_terms, 1, 2, stops, id_col, text_col)
-    ref = tfidf_moments(baseline, tracked, 1, 2, stops, id_col, text_col)
+    base_counts = id_term_counts(baseline, 1, 2, stops, id_col, text_col)
+    tracked = most_frequent(term_stats(base_counts), n_terms).select("term")
+    ref = moments_from_counts(base_counts, tracked, baseline.count(), id_col)
     lo, hi = current_ngrams or (1, 2)
     cur = tfidf_moments(current, tracked, lo, hi, stops, id_col, text_col)
     joined = ref.join(cur.select("term", F.col("mean").alias("cm"), F.col("variance").alias("cv")), "term")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import with_terms
+from revlens.functions.text import explode_terms, with_terms
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def term_counts(rows: DataFrame, id_col: str, text_col: str, ngram_min: int = 1,
     carry = carry or []
     terms = with_terms(rows.select(id_col, *carry, text_col), text_col, "__terms", ngram_min, ngram_max,
                        stop_words)
-    return (terms.select(id_col, *carry, F.explode("__terms").alias("term"))
+    return (terms.select(id_col, *carry, explode_terms("__terms").alias("term")).where(F.col("term").isNotNull())
             .groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("count")))
 
 

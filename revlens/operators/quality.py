@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions.labels import LABELS
 from revlens.functions.rows import long_rows
-from revlens.functions.text import char_length, clean_text, default_stop_words, strip_ws, with_terms
+from revlens.functions.text import (char_length, clean_text, default_stop_words, explode_terms, strip_ws,
+                                    with_terms)
 from revlens.sources.tables import REVIEW_COLUMNS
 
 
@@ -246,7 +247,7 @@ def top_terms(reviews: DataFrame, k: int = 20, stop_words=None, ngram_min: int =
     """The k most frequent terms (unigrams and bigrams by default) after stop-word removal."""
     stops = default_stop_words() if stop_words is None else stop_words
     terms = with_terms(reviews.select(text_col), text_col, "terms", ngram_min, ngram_max, stops).select(
-        F.explode("terms").alias("term"))
+        explode_terms("terms").alias("term")).where(F.col("term").isNotNull())
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
     top = counts.orderBy(F.col("count").desc(), F.col("term").asc()).limit(k)
     w = Window.partitionBy(F.lit(0)).orderBy(F.col("count").desc(), F.col("term").asc())
@@ -263,7 +264,8 @@ def top_terms_by_class(reviews: DataFrame, k: int = 15, m: int = 10, stop_words=
     """
     stops = default_stop_words() if stop_words is None else stop_words
     terms = with_terms(reviews.select(F.col(class_col).alias("sentiment"), text_col), text_col, "terms",
-                       ngram_min, ngram_max, stops).select("sentiment", F.explode("terms").alias("term"))
+                       ngram_min, ngram_max, stops).select("sentiment", explode_terms("terms").alias("term"))
+    terms = terms.where(F.col("term").isNotNull())
     counts = terms.groupBy("sentiment", "term").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("sentiment").orderBy(F.col("count").desc(), F.col("term").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
