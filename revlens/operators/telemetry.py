@@ -101,21 +101,21 @@ def histogram_quantile(q: float, cum_cols: list[str]) -> Column:
     rank = q * n; the first bucket whose cumulative count reaches the rank is
     interpolated linearly from its lower bound (0 for the first); the +Inf bucket
     reports the largest finite bound.
+
+    The search is one CASE WHEN chain over the bucket columns, so it stays inside
+    generated code instead of building and scanning an array per row.
     """
-    n = F.col(cum_cols[-1])
+    cums = [F.col(c).cast("double") for c in cum_cols]
+    n = cums[-1]
     rank = F.lit(q) * n
-    cums = F.array(*[F.col(c).cast("double") for c in cum_cols])
-    idx = F.array_position(F.transform(cums, lambda c: c >= rank), True).cast("int")
-    uppers = F.array(*[F.lit(b) for b in LATENCY_BUCKETS])
-    lowers = F.array(F.lit(0.0), *[F.lit(b) for b in LATENCY_BUCKETS[:-1]])
-    cum_prev = F.when(idx > 1, F.element_at(cums, F.greatest(idx - 1, F.lit(1)))).otherwise(F.lit(0.0))
-    in_bucket = F.element_at(cums, F.greatest(idx, F.lit(1))) - cum_prev
-    last = len(LATENCY_BUCKETS)
-    lo = F.element_at(lowers, F.least(F.greatest(idx, F.lit(1)), F.lit(last)))
-    hi = F.element_at(uppers, F.least(F.greatest(idx, F.lit(1)), F.lit(last)))
-    frac = F.when(in_bucket > 0, (rank - cum_prev) / in_bucket).otherwise(F.lit(0.0))
-    return F.when(n <= 0, F.lit(None).cast("double")).when(idx > last, F.lit(LATENCY_BUCKETS[-1])).otherwise(
-        lo + (hi - lo) * frac)
+    expr = F.when(n <= 0, F.lit(None).cast("double"))
+    for i, hi in enumerate(LATENCY_BUCKETS):
+        lo = 0.0 if i == 0 else LATENCY_BUCKETS[i - 1]
+        prev = F.lit(0.0) if i == 0 else cums[i - 1]
+        in_bucket = cums[i] - prev
+        frac = F.when(in_bucket > 0, (rank - prev) / in_bucket).otherwise(F.lit(0.0))
+        expr = expr.when(cums[i] >= rank, F.lit(lo) + F.lit(hi - lo) * frac)
+    return expr.otherwise(F.lit(LATENCY_BUCKETS[-1]))
 
 
 def latency_quantiles(requests: DataFrame, length: int = 300, slide: int = 15) -> DataFrame:
