@@ -55,10 +55,15 @@ def parse_csv_files(files: DataFrame, id_col: str = "file_id", content_col: str
     """
     keep = keep or []
     recs = files.select(id_col, *keep, split_records(F.col(content_col)).alias("__recs"))
+    # header and data records are taken apart before the explode, so each exploded
+    # record carries the small header array, not the whole file's record array
     recs = recs.select(id_col, *keep,
                        F.transform(split_fields(F.element_at("__recs", 1)), lambda h: F.trim(h)).alias("__header"),
-                       F.posexplode(F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0))))
-                       .alias("__pos", "__rec"))
+                       F.slice("__recs", 2, F.greatest(F.size("__recs") - 1, F.lit(0))).alias("__body"))
+    # the outer form keeps the optimizer from copying the record split into an
+    # inferred non-empty filter; header-only files are dropped here
+    recs = recs.select(id_col, *keep, "__header", F.posexplode_outer("__body").alias("__pos", "__rec"))
+    recs = recs.where(F.col("__pos").isNotNull())
     recs = recs.withColumn("__fields", split_fields(F.col("__rec")))
     cols = [F.col(id_col), *[F.col(k) for k in keep], (F.col("__pos") + 1).cast("long").alias("record_no")]
     for name in fields:

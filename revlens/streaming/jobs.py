@@ -125,9 +125,11 @@ def stream_intake(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_id", "file_name", "modified_at", "content")
-        parsed = intake_csv.parse_csv_files(files)
-        quarantined = intake_ops.quarantine_batches(files, parsed)
+        # four outputs read the batch, its parsed records and its quarantine list; a lost
+        # block is recomputed from the batch's own files
+        files = batch.select("file_id", "file_name", "modified_at", "content").persist()
+        parsed = intake_csv.parse_csv_files(files).persist()
+        quarantined = intake_ops.quarantine_batches(files, parsed).persist()
         quarantined.write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
         intake_ops.quarantine_events(quarantined, files).write.mode("overwrite").parquet(
             _batch_path(out_dir, "events", batch_id))
@@ -136,6 +138,8 @@ def stream_intake(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once
         accepted.write.mode("overwrite").parquet(_batch_path(out_dir, "arrivals", batch_id))
         rows = intake_ops.normalize_incoming(parsed).join(accepted, "file_id")
         rows.write.mode("overwrite").parquet(_batch_path(out_dir, "records", batch_id))
+        for cached in (quarantined, parsed, files):
+            cached.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_once:
