@@ -190,3 +190,48 @@ def test_confusion_matrix_has_all_cells(spark):
     cells = E.confusion_matrix(pairs).orderBy("cell_index").collect()
     assert [c.cell_index for c in cells] == list(range(1, 10)) and sum(c["count"] for c in cells) == 2
     assert cells[7]["count"] == 1 and (cells[7].actual, cells[7].predicted) == ("positive", "neutral")
+
+
+def _hash_shuffles_run(df) -> int:
+    """Hash shuffles in the final adaptive plan after running ``df``; reused ones not counted."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum(1 for line in plan.splitlines()
+               if "Exchange hashpartitioning" in line and "ReusedExchange" not in line)
+
+
+def test_scoring_shuffles_the_texts_once(spark):
+    """Scoring and explaining move the raw texts once, by id; every later step runs in place."""
+    nb = M.fit_naive_bayes(_labelled(spark))
+    texts = read_table(spark, data_dir(), "source_reviews").select("seq", "text")
+    for df in (M.score_texts(nb, texts), M.explain_predictions(nb, texts)):
+        assert _hash_shuffles_run(df) == 1
+
+
+def test_explanations_match_brute_force(spark):
+    """Top terms per text by |count * weight of the predicted class|, ties alphabetical."""
+    import re
+    from collections import Counter
+
+    reviews = _labelled(spark)
+    nb = M.fit_naive_bayes(reviews)
+    weights = {r.term: r.weights for r in nb.terms.collect()}
+    # made-up texts: repeated terms, unknown words, an empty and a NULL text
+    texts = [(1, "Great great product, works great and arrived fast"), (2, "zzqx wwvy"), (3, ""), (4, None),
+             (5, "Terrible. Broke after a day; terrible support and terrible packaging"),
+             (6, "okay okay okay it is fine I guess, nothing special")]
+    df = spark.createDataFrame(texts, "seq long, text string")
+    predicted = {r.seq: r.predicted for r in M.score_texts(nb, df).collect()}
+    got = {}
+    for r in M.explain_predictions(nb, df, top=5).collect():
+        got.setdefault(r.seq, []).append((r.rank, r.term, r.contribution))
+    for seq, text in texts:
+        toks = re.findall(r"\w{2,}", (text or "").lower())
+        counts = Counter(toks + [f"{a} {b}" for a, b in zip(toks, toks[1:])])
+        pos = ["negative", "neutral", "positive"].index(predicted[seq])
+        contrib = [(t, c * weights[t][pos]) for t, c in counts.items() if t in weights and c * weights[t][pos] != 0]
+        contrib.sort(key=lambda x: (-abs(x[1]), x[0]))
+        want = [(i + 1, t, v) for i, (t, v) in enumerate(contrib[:5])]
+        rows = sorted(got.get(seq, []))
+        assert [(r, t) for r, t, _ in rows] == [(r, t) for r, t, _ in want]
+        assert [v for _, _, v in rows] == pytest.approx([v for _, _, v in want])
