@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.language_id import fit_dictionaries, identify_language
 from revlens.llm.sharding import assign_shards
-from revlens.llm.subword_dropout import decode_pieces, encode_pieces
+from revlens.llm.subword_dropout import encode_pieces
 from revlens.llm.token_counts import count_tokens
 
 SHARDS = 24
@@ -51,11 +51,10 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
 
     ``lossless`` tells that the pieces decode to exactly the document's text.
     """
-    docs = _table(spark, tables, "documents")
-    encoded = docs.select("doc_id", "text", encode_pieces(spark, F.col("text"), dropout=0.1, seed=1).alias("piece_ids"))
-    return encoded.select("doc_id", _bytes().alias("n_bytes"), F.size("piece_ids").cast("long").alias("n_pieces"),
-                          (decode_pieces(spark, F.col("piece_ids")) == F.coalesce("text", F.lit(""))).alias("lossless"),
-                          "piece_ids")
+    encoded = _table(spark, tables, "documents").select(
+        "doc_id", _bytes().alias("n_bytes"), encode_pieces(spark, F.col("text"), dropout=0.1, seed=1).alias("pieces"))
+    return encoded.select("doc_id", "n_bytes", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.lossless",
+                          F.col("pieces.ids").alias("piece_ids"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,38 +11,44 @@ import heapq
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_CHUNKS = 60_000
-# Different cuts kept ready for each chunk of text; a text moves through them in turn.
-VARIANTS = 6
-# No piece spans a line end or has a space after other characters, so merges stay inside these.
-CHUNK = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
+REMEMBERED_CHUNKS = 300_000
+# Different cuts of a chunk under one seed; a text moves through them in turn. Other seeds give others.
+VARIANTS = 2
+# Merges stay inside a chunk where no piece of the model spans two. The first form parts letters,
+# digits and signs; the second only needs pieces without line ends and with spaces in front alone.
+CHUNKS = [re.compile(f" *[^\\W\\d_²]+| *\\d+| *(?:[^\\w \n{SPACE}]|[_²])+| +|[\n{SPACE}]"),
+          re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")]
 
 
-def read_pieces(model: str) -> list[tuple[str, float, bool]]:
+def read_pieces(model: str) -> tuple[tuple[str, float, bool], ...]:
     """(piece, score, stands for a byte) of each id of a byte-pair model with byte fallback."""
     p = sentencepiece.SentencePieceProcessor(model_file=model)
-    pieces = [(p.id_to_piece(i), p.get_score(i), p.is_byte(i)) for i in range(p.piece_size())]
-    if any("\n" in s or SPACE in s.lstrip(SPACE) for s, _, _ in pieces) or sum(b for *_, b in pieces) != 256:
-        raise ValueError("the model needs byte fallback, and pieces with spaces at their start alone")
-    return [(s if not (p.is_control(i) or p.is_unknown(i)) else "", x, b) for i, (s, x, b) in enumerate(pieces)]
+    pieces = tuple((p.id_to_piece(i) if not (p.is_control(i) or p.is_unknown(i)) else "", p.get_score(i), p.is_byte(i))
+                   for i in range(p.piece_size()))
+    if sum(byte for *_, byte in pieces) != 256:
+        raise ValueError("the model needs a piece for each byte")
+    return pieces
 
 
-def _skip(key: int, start: int, end: int) -> int:
-    """32 even bits for the candidate merge that would make the symbol start .. end."""
-    x = (key ^ (start * 0x9E3779B1 + end * 0x85EBCA77)) & 0xFFFFFFFF
-    x = ((x ^ x >> 16) * 0x7FEB352D) & 0xFFFFFFFF
-    x = ((x ^ x >> 15) * 0x846CA68B) & 0xFFFFFFFF
-    return x ^ x >> 16
+def chunk_pattern(pieces: tuple[tuple[str, float, bool], ...]) -> re.Pattern:
+    """The finest way to cut texts into chunks that no piece spans."""
+    whole = [s.replace(SPACE, " ") for s, _, byte in pieces if s and not byte]
+    for pattern in CHUNKS:
+        if all(pattern.fullmatch(s) for s in whole):
+            return pattern
+    raise ValueError("the model has pieces with line ends, or with spaces after other characters")
 
 
 class Chunks(dict):
@@ -53,10 +59,10 @@ class Chunks(dict):
         self.ids, self.ranks, self.of_byte, self.key = ids, ranks, of_byte, key
         self.limit = int(dropout * 2**32)
 
-    def __missing__(self, chunk: str) -> list[int]:
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
-        self[chunk] = out = self.cut(chunk)
+        self[chunk] = out = tuple(self.cut(chunk))
         return out
 
     def cut(self, chunk: str) -> list[int]:
@@ -70,7 +76,8 @@ class Chunks(dict):
         while agenda:
             _, i, e = heapq.heappop(agenda)
             j = end[i]
-            if j >= n or j < 0 or end[j] != e or limit and _skip(key, i, e) < limit:
+            if j >= n or j < 0 or end[j] != e or (
+                    limit and ((key + i * 0x9E3779B1 + e * 0x85EBCA77) * 0x7FEB352D >> 15 & 0xFFFFFFFF) < limit):
                 continue
             end[i], end[j] = e, -1
             if e < n:
@@ -91,31 +98,31 @@ class Chunks(dict):
 class Encoder:
     """Encodes texts; the same text, seed and dropout always give the same pieces."""
 
-    def __init__(self, pieces: list[tuple[str, float, bool]], dropout: float = 0.0, seed: int = 0):
+    def __init__(self, pieces: tuple[tuple[str, float, bool], ...], dropout: float = 0.0, seed: int = 0):
         ids = {s: i for i, (s, _, byte) in enumerate(pieces) if s and not byte}
         order = {x: r for r, x in enumerate(sorted({x for _, x, _ in pieces}, reverse=True))}
         ranks = {s: order[pieces[i][1]] for s, i in ids.items() if len(s) > 1}
         of_byte = [i for i, (*_, byte) in enumerate(pieces) if byte]
-        self.seed = seed
+        self.seed, self.pattern = seed, chunk_pattern(pieces)
         self.variants = [Chunks(ids, ranks, of_byte, dropout, zlib.crc32(f"{seed}/{v}".encode()))
                          for v in range(VARIANTS if dropout else 1)]
 
-    def __call__(self, text: str | None) -> np.ndarray:
+    def __call__(self, text: str | None) -> array:
         if not text:
-            return np.empty(0, np.int32)
-        chunks = CHUNK.findall(" " + text)
+            return array("i")
+        chunks = self.pattern.findall(" " + text)
         n = len(self.variants)
         first = zlib.crc32(text.encode(), self.seed & 0xFFFFFFFF) % n
         cut: list = [()] * len(chunks)
         for v in range(n):
             cut[v::n] = map(self.variants[(first + v) % n].__getitem__, chunks[v::n])
-        return np.fromiter(chain.from_iterable(cut), np.int32)
+        return array("i", chain.from_iterable(cut))
 
 
 class Decoder:
     """Turns piece ids back into the exact text."""
 
-    def __init__(self, pieces: list[tuple[str, float, bool]]):
+    def __init__(self, pieces: tuple[tuple[str, float, bool], ...]):
         bytes_in_order = iter(range(256))
         self.of_id = [bytes([next(bytes_in_order)]) if byte else s.replace(SPACE, " ").encode()
                       for s, _, byte in pieces]
@@ -124,6 +131,17 @@ class Decoder:
         return b"".join(map(self.of_id.__getitem__, ids)).decode(errors="replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def _encoder(pieces: tuple, dropout: float, seed: int) -> Encoder:
+    """The encoder of this Python worker, kept with its chunks for the tasks that follow."""
+    return Encoder(pieces, dropout, seed)
+
+
+@lru_cache(maxsize=1)
+def _decoder(pieces: tuple) -> Decoder:
+    return Decoder(pieces)
+
+
 def _sent(spark: SparkSession, model: str | None):
     return spark.sparkContext.broadcast(
         read_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
@@ -131,18 +149,27 @@ def _sent(spark: SparkSession, model: str | None):
 
 def encode_pieces(spark: SparkSession, text: Column, dropout: float = 0.1, seed: int = 0,
                   model: str | None = None) -> Column:
-    """Piece ids of ``text`` as array<int>; null and empty texts give an empty array.
+    """struct<ids array<int>, lossless boolean> of ``text``.
 
     ``seed`` picks another set of cuts, as for a new epoch; a text's cuts depend on the
-    text and the seed alone.
+    text and the seed alone. Each encoding is decoded again, and ``lossless`` tells that
+    this gave exactly the text. Null and empty texts have no ids.
     """
     pieces = _sent(spark, model)
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = Encoder(pieces.value, dropout, seed)
+    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = _encoder(pieces.value, dropout, seed), _decoder(pieces.value)
         for texts in batches:
-            yield pd.Series([encode(t) for t in texts], dtype=object)
+            values, ends, lossless = array("i"), [0], []
+            for scalar in texts:
+                value = scalar.as_py() or ""
+                ids = encode(value)
+                values.extend(ids)
+                ends.append(len(values))
+                lossless.append(decode(ids) == value)
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32), pa.int32()))
+            yield pa.StructArray.from_arrays([ids, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return encoded(text)
 
@@ -151,10 +178,10 @@ def decode_pieces(spark: SparkSession, ids: Column, model: str | None = None) ->
     """The text of an array of piece ids; null and empty arrays give an empty text."""
     pieces = _sent(spark, model)
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode = Decoder(pieces.value)
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = _decoder(pieces.value)
         for arrays in batches:
-            yield pd.Series(["" if a is None else decode(a.tolist()) for a in arrays], dtype=object)
+            yield pa.array([decode(a.as_py() or []) for a in arrays], pa.string())
 
     return decoded(ids)

@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -119,6 +120,12 @@ class TokenCounter:
         return sum(map(self.words.__getitem__, split.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: bytes, newer: str) -> TokenCounter:
+    """The counter of this Python worker, kept with its words for the tasks that follow."""
+    return TokenCounter(vocabulary, newer)
+
+
 def count_tokens(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:
     """Tokens of ``text`` in the byte-level vocabulary file, as its own library counts them.
 
@@ -131,7 +138,7 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary: str | None = Non
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(*sent.value)
+        counter = _counter(*sent.value)
         for texts in batches:
             yield pd.Series([counter(t) for t in texts], dtype="int64")
 

@@ -39,14 +39,14 @@ def test_token_counts_equal_the_library(spark, texts):
 def test_pieces_without_dropout_equal_the_library(spark, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)
-    rows = texts.select("text", subword_dropout.encode_pieces(spark, F.col("text"), 0.0).alias("ids")).collect()
+    rows = texts.select("text", subword_dropout.encode_pieces(spark, F.col("text"), 0.0)["ids"].alias("ids")).collect()
     for r in rows:
         if "▁" not in (r.text or ""):  # the library reads this sign as a space
             assert r.ids == library.encode(r.text or ""), r.text
 
 
 def test_dropout_varies_pieces_and_decodes_exactly(spark, texts):
-    encoded = texts.select("doc_id", "text", *[subword_dropout.encode_pieces(spark, F.col("text"), p, seed).alias(name)
+    encoded = texts.select("doc_id", "text", *[subword_dropout.encode_pieces(spark, F.col("text"), p, seed)["ids"].alias(name)
                                                for name, p, seed in (("a", 0.3, 1), ("b", 0.3, 1), ("c", 0.3, 2), ("all", 1.0, 1))])
     rows = encoded.select("*", *[subword_dropout.decode_pieces(spark, F.col(c)).alias(f"{c}_text") for c in ("a", "c", "all")]).collect()
     for r in rows:
