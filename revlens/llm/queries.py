@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.language_id import fit_dictionaries, identify_language
+from revlens.llm.mixing import mix_to_targets, tempered_targets, with_topics
 from revlens.llm.sharding import assign_shards
 from revlens.llm.subword_dropout import encode_pieces
 from revlens.llm.token_counts import count_tokens
+from revlens.llm.warc import read_archive, write_archive
+from revlens.session import materialize, scratch_path
 
 SHARDS = 24
 TOKEN_LIMIT = 512
@@ -67,3 +70,23 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     found = identify_language(F.col("text"), fit_dictionaries(docs.where("not held_out")))
     return docs.select("doc_id", "held_out", found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin", "found.accepted")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all pages as WARC files in the shared scratch folder and reports each record read back."""
+    folder = scratch_path(spark, "warc")
+    folder = folder if ":/" in folder else f"file://{folder}"
+    write_archive(_table(spark, tables, "pages"), folder)
+    return read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Chance and decision of every document in a mix of half the words.
+
+    Sources, languages and topics get shares that are evener than those they have.
+    """
+    docs = with_topics(_table(spark, tables, "documents")).select("doc_id", "source", "lang", "topic", "n_words")
+    stored = materialize(docs, "topics")
+    targets = {c: tempered_targets(stored, c, "n_words") for c in ("source", "lang", "topic")}
+    return mix_to_targets(stored, "n_words", targets, 0.5, ["doc_id"], seed=11)
