@@ -105,18 +105,26 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, ro
                         F.sha2(html.cast("binary"), 256).alias("digest"), F.octet_length(html).cast("long").alias("payload_bytes"))
     repeated = (rows.where(F.col("payload_bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
                 .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    revisits = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     sharded, shards = _with_shards(rows, shard_bytes)
-    placed = (sharded.join(repeated, "digest", "left")
-              .select("shard", "page_id", "url", "digest", "payload_bytes", F.when(revisits, F.col("first")).alias("refers_to"),
-                      F.when(~revisits, F.col("payload")).alias("payload"))
-              .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest", "url"))
+    # Payloads move once: a row that only tells what a page refers to is sorted in front of that page.
+    nothing = F.lit(None)
+    marks = (sharded.join(repeated, "digest").where(~F.col("page_id").eqNullSafe(F.col("first")))
+             .select("shard", "page_id", "digest", nothing.cast("string").alias("url"), nothing.cast("long").alias("payload_bytes"),
+                     F.col("first").alias("refers_to"), nothing.cast("binary").alias("payload")))
+    pages_only = sharded.select("shard", "page_id", "digest", "url", "payload_bytes", nothing.cast("long").alias("refers_to"), "payload")
+    placed = (marks.unionByName(pages_only).repartitionById(shards, F.col("shard"))
+              .sortWithinPartitions("shard", "page_id", "digest", F.desc_nulls_last("refers_to"), "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, number, done = None, 0, []
+        file, number, done, marked = None, 0, [], None
         for batch in batches:
             for row in zip(*batch.columns):
-                shard, page, url, digest, size, refers_to, payload = (x.as_py() for x in row)
+                shard, page, digest, url, size, refers_to, payload = (x.as_py() for x in row)
+                if refers_to is not None:
+                    marked = page, digest, refers_to
+                    continue
+                if marked and marked[:2] == (page, digest):
+                    refers_to, payload = marked[2], None
                 if file and (file.shard != shard or file.bytes >= roll_bytes):
                     done.append(file.finish())
                     number, file = (number + 1 if file.shard == shard else 0), None
