@@ -15,6 +15,8 @@ from revlens.llm.mixing import mix_to_targets, tempered_targets, with_topics
 from revlens.llm.sharding import assign_shards
 from revlens.llm.subword_dropout import encode_pieces
 from revlens.llm.token_counts import count_tokens
+from revlens.llm.vector_links import link_vectors
+from revlens.llm.vector_search import nearest_by_product
 from revlens.llm.warc import read_archive, write_archive
 from revlens.session import materialize, scratch_path
 
@@ -90,3 +92,16 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     stored = materialize(docs, "topics")
     targets = {c: tempered_targets(stored, c, "n_words") for c in ("source", "lang", "topic")}
     return mix_to_targets(stored, "n_words", targets, 0.5, ["doc_id"], seed=11)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors with the largest whole-number product for every fiftieth vector."""
+    vectors = _table(spark, tables, "embeddings")
+    found = nearest_by_product(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and component of every vector at a cosine of 0.95; one vector of each component is kept."""
+    return link_vectors(_table(spark, tables, "embeddings"), 0.95).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
