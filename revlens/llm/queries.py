@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.llm.language_id import fit_dictionaries, identify_language
 from revlens.llm.mixing import mix_to_targets, tempered_targets, with_topics
 from revlens.llm.sharding import assign_shards
+from revlens.llm.similar_texts import similar_documents
 from revlens.llm.subword_dropout import encode_pieces
 from revlens.llm.token_counts import count_tokens
 from revlens.llm.vector_links import link_vectors
@@ -105,3 +106,9 @@ def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Links and component of every vector at a cosine of 0.95; one vector of each component is kept."""
     return link_vectors(_table(spark, tables, "embeddings"), 0.95).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Shingles of every document and the group of documents that similar texts tie it to."""
+    return similar_documents(_table(spark, tables, "documents"), percent=75).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id")
