@@ -18,24 +18,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.blocks import compare_blocks
 from revlens.llm.components import connected_components, store
 from revlens.llm.shingles import shingle_set
 
-# Documents whose tokens show which are common. This shapes the order alone, never the result.
-ORDER_SAMPLE = 8_000
+# Documents whose tokens show which are common, looked at in two halves. This shapes the
+# order alone, never the result.
+ORDER_SAMPLE = 40_000
 SLACK = 40
 BATCH = 1 << 18
+BLOCK_ROWS = 512
+LINKS = "a long, b long"
 
 
-def _front(size: int, percent: int) -> int:
-    """Length of the front part of a set of ``size`` tokens."""
-    must = -(-size * percent // 100)
-    return size - must + 1 + size // SLACK
+def _front(size: str) -> str:
+    """SQL for the length of the front part of a set, which two linked sets share some of."""
+    return f"({size} - ({size} * {{percent}} + 99) div 100 + 1 + {size} div {SLACK})"
 
 
-def _needed(size: Column, percent: int) -> Column:
-    """Front tokens that a document shares with each partner, whose set may be smaller."""
-    return 1 + F.floor(F.ceil(size * percent / 100) / SLACK)
+def _needed(percent: int, low: str = "0", high: str = "9223372036854775") -> Column:
+    """Front tokens that a set of ``size`` shares with each partner among sets of low .. high tokens.
+
+    Linked sets of x and y tokens have a = p (x + y) / (100 + p) in common. Of those, all but
+    x - front(x) stand in the front of x, and likewise for y. Null if no partner has a fitting size.
+    """
+    low, high = f"greatest({low}, (size * {percent} + 99) div 100)", f"least({high}, size * 100 div {percent})"
+    common = "(({percent} * (size + {other}) + 99 + {percent}) div (100 + {percent}))"
+    mine = f"{_front('size')} - size + {common}".format(percent=percent, other=low)
+    theirs = f"{_front('{other}')} - {{other}} + {common} - 2".format(percent=percent, other=high)
+    return F.expr(f"if({low} <= {high}, greatest(1, least({mine}, {theirs})), null)")
 
 
 def _longs(*columns: np.ndarray, names: list[str]) -> pa.RecordBatch:
@@ -91,35 +102,68 @@ def _shared(batches):
         yield _longs(t[many], i[many], lead[many], names=["token", "id", "leader"])
 
 
+def _linked(common: np.ndarray | int, x: int, y: np.ndarray | int, percent: int):
+    return 100 * common >= percent * (x + y - common)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap enough."""
 
     def compare(batches):
         for batch in batches:
             good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for n, m, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
                 small, large = (x, y) if len(x) < len(y) else (y, x)
                 spot = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                common = int((large[spot] == small).sum())
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
+                good.append(_linked(int((large[spot] == small).sum()), n, m, percent))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("size").alias("n"), F.col("tokens").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("size").alias("m"), F.col("tokens").alias("y")), "b"))
+    return both.select("a", "b", "n", "m", "x", "y").mapInArrow(compare, LINKS)
+
+
+class _Members:
+    """Sets of some members of a group, as one sorted list of tokens with their owners."""
+
+    def __init__(self, own: pa.RecordBatch, percent: int):
+        self.percent, self.ids, self.sizes = percent, own.column("id").to_numpy(), own.column("size").to_numpy()
+        sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in own.column("tokens")]
+        tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        order = np.argsort(tokens, kind="stable")
+        self.tokens, self.owner = tokens[order], owner[order]
+
+    def visit(self, rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+        links = []
+        for i, size, tokens in zip(rows.column("id").to_pylist(), rows.column("size").to_pylist(), rows.column("tokens")):
+            x = np.frombuffer(tokens.as_buffer(), np.uint32)
+            first, last = (np.searchsorted(self.tokens, x, side) for side in ("left", "right"))
+            n = last - first
+            hits = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            common = np.bincount(self.owner[hits], minlength=len(self.ids))
+            found = np.flatnonzero(_linked(common, size, self.sizes, self.percent))
+            if len(found):  # the members are one group already, so one link ties it
+                links.append((i, int(self.ids[found[0]])))
+        return [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])] if links else []
+
+    def finish(self) -> list[pa.RecordBatch]:
+        return []
 
 
 def common_tokens(texts: DataFrame, total: int) -> np.ndarray:
     """Sorted tokens that occur in several documents of a bounded sample."""
     drawn = F.pmod(F.xxhash64("id", F.lit(13)), F.lit(1 << 30)) < min(1.0, ORDER_SAMPLE / max(total, 1)) * (1 << 30)
 
-    def tokens(batches):
-        for _, value in _fresh(batches, set()):
-            yield _longs(shingle_set(value), names=["token"])
+    def repeated(batches):
+        sets = [shingle_set(value) for _, value in _fresh(batches, set())]
+        tokens, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
+        tokens = tokens[counts > 1]
+        for at in range(0, len(tokens), BATCH):
+            yield _longs(tokens[at:at + BATCH], names=["token"])
 
-    often = texts.where(drawn).limit(2 * ORDER_SAMPLE).mapInArrow(tokens, "token long").groupBy("token").count().where("count > 1")
-    return np.sort(often.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64))
+    often = texts.where(drawn).limit(2 * ORDER_SAMPLE).repartition(2).mapInArrow(repeated, "token long").toArrow()
+    return np.unique(often.column(0).to_numpy().view(np.uint64))
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -127,7 +171,8 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
 
     Two documents are linked when the shared five-word shingles are at least ``percent`` of
     all that either has; ``component_id`` is the smallest id that links lead to. Texts that
-    are null or without words have no shingles and no links. Rows that repeat an id count
+    are null or without words have no shingles and no links. Whole sets are compared by
+    32-bit hashes, so one shingle in some millions of a pair may be taken for another. Rows that repeat an id count
     as one document with both texts' links; rows without an id have no component.
     """
     spark = docs.sparkSession
@@ -139,8 +184,12 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
         held, n = [], 0
         for i, value in _fresh(batches, set()):
             tokens = shingle_set(value)
-            late = np.isin(tokens, common.value, assume_unique=True, kind="sort") if len(tokens) > 1 else np.zeros(len(tokens), bool)
-            tokens = np.concatenate([tokens[~late], tokens[late]])[:_front(len(tokens), percent)] if len(tokens) else tokens
+            if len(common.value):
+                spot = np.minimum(np.searchsorted(common.value, tokens), len(common.value) - 1)
+                late = common.value[spot] == tokens
+                tokens = np.concatenate([tokens[~late], tokens[late]])
+            size = len(tokens)
+            tokens = tokens[:size - -(-size * percent // 100) + 1 + size // SLACK]
             held.append((tokens, np.full(len(tokens), i, np.int64)))
             n += len(tokens)
             if n > BATCH:
@@ -152,14 +201,17 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     known = texts.where("id is not null")
     tokens = store(known.mapInArrow(fronts, "token long, id long").repartition("token").sortWithinPartitions("token", "id")
                    .mapInArrow(_shared, "token long, id long, leader long"), "tokens")
-    needed = sizes.where("id is not null and size > 0").groupBy("id").agg(_needed(F.min("size"), percent).alias("needed"))
-    alive = store(tokens.groupBy("id").count().join(needed, "id").where("count >= needed").select("id", "needed"), "alive")
+    wanted = sizes.where("id is not null and size > 0").groupBy("id").agg(F.min("size").alias("size"))
+    alive = store(tokens.groupBy("id").count().join(wanted, "id").where(F.col("count") >= _needed(percent)).select("id", "size"), "alive")
 
     def whole_sets(batches):
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([shingle_set(t.as_py()).tobytes() for t in b.column(1)], pa.binary())], ["id", "tokens"])
+            sets = [shingle_set(t.as_py()) for t in b.column(1)]
+            yield pa.RecordBatch.from_arrays([
+                b.column(0), pa.array([len(x) for x in sets], pa.int64()),
+                pa.array([np.unique(x.astype(np.uint32)).tobytes() for x in sets], pa.binary())], ["id", "size", "tokens"])
 
-    sets = store(known.join(alive.select("id"), "id").select("id", "text").mapInArrow(whole_sets, "id long, tokens binary"), "sets")
+    sets = store(known.join(alive.select("id"), "id").select("id", "text").mapInArrow(whole_sets, "id long, size long, tokens binary"), "sets")
     # First every document meets the leader it shares most tokens with.
     led = tokens.where("id != leader").groupBy("id", "leader").count().groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
     copies = sizes.where("size > 0 and id != same").select(F.col("id").alias("a"), F.col("same").alias("b"))
@@ -167,16 +219,25 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     groups = connected_components(links)
 
     # The matrix of tokens and groups, where a token is in more than one.
-    held = (tokens.select("token", "id").join(alive, "id").join(groups, "id", "left")
-            .select("token", "id", "needed", F.coalesce("component_id", "id").alias("own")))
-    spanning = held.groupBy("token").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("token")
+    grouped = store(alive.join(groups, "id", "left").select("id", "size", F.coalesce("component_id", "id").alias("own")), "groups")
+    held = tokens.select("token", "id").join(grouped, "id")
+    spanning = held.groupBy("token").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most").select("token")
     held = store(held.join(spanning, "token"), "matrix")
+    extents = grouped.groupBy(F.col("own").alias("group")).agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("members"))
     matrix = held.select("token", F.col("own").alias("group")).distinct()
-    opened = (held.join(matrix, "token").where(F.col("own") > F.col("group")).groupBy("id", "needed", "group").count()
-              .where("count >= needed").select("id", "group"))
-    members = held.select("token", F.col("id").alias("b"), F.col("own").alias("group"))
-    pairs = (held.select("token", "id", "needed").join(store(opened, "opened"), "id").join(members, ["token", "group"])
-             .groupBy("id", "b", "needed").count().where("count >= needed").select(F.col("id").alias("a"), "b"))
-    components = connected_components(links.unionByName(_verified(pairs, sets, percent)))
+    shared = held.join(matrix, "token").where(F.col("own") > F.col("group")).groupBy("id", "size", "group").count()
+    opened = store(shared.join(extents, "group").where(F.col("count") >= _needed(percent, "low", "high"))
+                   .select("id", "group", F.ceil(F.col("members") / BLOCK_ROWS).alias("parts")), "opened")
+
+    # Open groups: each part of a group meets all documents that its bound lets in.
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    home = (grouped.withColumnRenamed("own", "group").join(opened.select("group", "parts").distinct(), "group")
+            .select(F.xxhash64("group", part).alias("block"), F.lit(0).alias("role"), "id"))
+    guests = (opened.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+              .select(F.xxhash64("group", "part").alias("block"), F.lit(1).alias("role"), "id"))
+    met = home.unionByName(guests).join(sets, "id").select("block", "role", "id", "size", "tokens")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    more = compare_blocks(met, lambda own: _Members(own, percent), LINKS, partitions)
+    components = connected_components(links.unionByName(more))
     return sizes.join(components, "id", "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
