@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.language_id import fit_dictionaries, identify_language
 from revlens.llm.mixing import mix_to_targets, tempered_targets, with_topics
+from revlens.llm.repeated_text import without_repeats
 from revlens.llm.sharding import assign_shards
 from revlens.llm.similar_texts import similar_documents
 from revlens.llm.subword_dropout import encode_pieces
@@ -112,3 +113,9 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Shingles of every document and the group of documents that similar texts tie it to."""
     return similar_documents(_table(spark, tables, "documents"), percent=75).select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses when strings of 400 bytes that occur elsewhere are removed."""
+    cut = without_repeats(_table(spark, tables, "documents").select("doc_id", "text"), length=400)
+    return cut.select("doc_id", _bytes().alias("n_bytes"), "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

@@ -10,11 +10,14 @@ BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, BASE, np.uint64)]).astype(np.uint64))
+def powers(n: int, base: int = BASE) -> np.ndarray:
+    """1, base, base**2 ... base**n, modulo 2**64."""
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
 
 
-_POWERS = _powers(256)
+_POWERS = powers(256)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -38,8 +41,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     letters = data[inside[1:-1]]
     firsts = np.cumsum(lengths) - lengths
     place = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    powers = _POWERS if lengths.max() <= 256 else _powers(int(lengths.max()))
-    words = mixed(np.add.reduceat(_BYTE[letters] * powers[place], firsts))
+    weights = _POWERS if lengths.max() <= 256 else powers(int(lengths.max()))
+    words = mixed(np.add.reduceat(_BYTE[letters] * weights[place], firsts))
     size = min(WORDS, len(words))
     n = len(words) - size + 1
     out = np.full(n, size, np.uint64)

@@ -15,7 +15,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.blocks import compare_blocks
@@ -241,3 +241,16 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     components = connected_components(links.unionByName(more))
     return sizes.join(components, "id", "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each group of similar ones, all columns as they were.
+
+    Rows are told apart by id and text together, so null and repeated ids lose no text. Of equal
+    rows one stays. Texts without words are similar to nothing and stay.
+    """
+    key = F.xxhash64(F.col(id).cast("string"), F.col(text))
+    keyed = docs.withColumn("_key", key)
+    stay = similar_documents(keyed, "_key", text, percent).where("id = component_id").select(F.col("id").alias("_key")).distinct()
+    first = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
+    return keyed.join(stay, "_key").withColumn("_n", first).where("_n = 1").select(*docs.columns)

@@ -36,6 +36,9 @@ def test_shingles_equal_plain_sets():
         assert len(shingle_set(text)) == len(plain_set(text)), text
     assert set(shingle_set("A b\nC d e f")) == set(shingle_set("a  b c d e f "))
     assert len(shingle_set("x" * 5000 + " y")) == 1
+    long_words = [f"prefix-that-is-long-{i}-end" for i in range(3000)]  # words that differ late
+    assert len({int(shingle_set(w)[0]) for w in long_words}) == 3000
+    assert len(shingle_set(" ".join(long_words))) == 2996
 
 
 def test_components_equal_brute_force(spark):
