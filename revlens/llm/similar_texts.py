@@ -219,13 +219,15 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     groups = connected_components(links)
 
     # The matrix of tokens and groups, where a token is in more than one.
-    grouped = store(alive.join(groups, "id", "left").select("id", "size", F.coalesce("component_id", "id").alias("own")), "groups")
+    owned = store(alive.join(groups, "id", "left").select("id", "size", F.coalesce("component_id", "id").alias("own")), "owned")
+    extents = owned.groupBy(F.col("own").alias("group")).agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("members"))
+    grouped = store(owned.join(extents.select(F.col("group").alias("own"), F.struct("members", "group").alias("rank")), "own"), "groups")
     held = tokens.select("token", "id").join(grouped, "id")
     spanning = held.groupBy("token").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most").select("token")
     held = store(held.join(spanning, "token"), "matrix")
-    extents = grouped.groupBy(F.col("own").alias("group")).agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("members"))
-    matrix = held.select("token", F.col("own").alias("group")).distinct()
-    shared = held.join(matrix, "token").where(F.col("own") > F.col("group")).groupBy("id", "size", "group").count()
+    # Members of the smaller group ask the larger one, so a huge group is asked as a whole and never asks.
+    matrix = held.select("token", F.col("own").alias("group"), F.col("rank").alias("larger")).distinct()
+    shared = held.join(matrix, "token").where(F.col("rank") < F.col("larger")).groupBy("id", "size", "group").count()
     opened = store(shared.join(extents, "group").where(F.col("count") >= _needed(percent, "low", "high"))
                    .select("id", "group", F.ceil(F.col("members") / BLOCK_ROWS).alias("parts")), "opened")
 
