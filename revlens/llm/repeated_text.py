@@ -144,7 +144,7 @@ def repeated_spans(keyed: DataFrame, length: int = 400) -> DataFrame:
     table = keyed.sparkSession.sparkContext.broadcast(_table_of_repeated(keyed, length))
 
     def stretches(batches):
-        bits, texts, met = table.value, {}, set()
+        bits, texts, met = table.value, {}, {}
         for b in batches:
             rows, size = [], 0
             for key, scalar in zip(b.column(0).to_pylist(), b.column(1)):
@@ -163,9 +163,12 @@ def repeated_spans(keyed: DataFrame, length: int = 400) -> DataFrame:
                         at = offset + int(first[k])
                         content = raw[at:at + int(n[k]) + length - 1]
                         same = content_hash(content)
-                        rows.append((int(h[k].view(np.int64)), key, at, int(n[k]), same, None if same in met else content))
-                        size += 0 if same in met else len(content)
-                        met.add(same)
+                        met[same] = times = met.get(same, 0) + 1
+                        if times > 2:  # known to be repeated, so a common passage doesn't fill one task
+                            rows.append((key, key, at, int(n[k]), None, None))
+                        else:
+                            rows.append((int(h[k].view(np.int64)), key, at, int(n[k]), same, content if times == 1 else None))
+                            size += len(content) if times == 1 else 0
                 if size > 1 << 23:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                     rows, size = [], 0
