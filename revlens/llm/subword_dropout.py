@@ -14,7 +14,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 200_000
 # Different cuts of a chunk under one seed; a text moves through them in turn. Other seeds give others.
 VARIANTS = 2
 # Merges stay inside a chunk where no piece of the model spans two. The first form parts letters,
@@ -58,11 +57,12 @@ class Chunks(dict):
         super().__init__()
         self.ids, self.ranks, self.of_byte, self.key = ids, ranks, of_byte, key
         self.limit = int(dropout * 2**32)
+        self.kind = "H" if max(of_byte + list(ids.values())) < 65536 else "I"
 
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
+    def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
-        self[chunk] = out = tuple(self.cut(chunk))
+        self[chunk] = out = array(self.kind, self.cut(chunk)).tobytes()
         return out
 
     def cut(self, chunk: str) -> list[int]:
@@ -108,15 +108,17 @@ class Encoder:
                          for v in range(VARIANTS if dropout else 1)]
 
     def __call__(self, text: str | None) -> array:
+        out = array(self.variants[0].kind)
         if not text:
-            return array("i")
+            return out
         chunks = self.pattern.findall(" " + text)
         n = len(self.variants)
         first = zlib.crc32(text.encode(), self.seed & 0xFFFFFFFF) % n
-        cut: list = [()] * len(chunks)
+        cut = [b""] * len(chunks)
         for v in range(n):
             cut[v::n] = map(self.variants[(first + v) % n].__getitem__, chunks[v::n])
-        return array("i", chain.from_iterable(cut))
+        out.frombytes(b"".join(cut))
+        return out
 
 
 class Decoder:
@@ -161,14 +163,14 @@ def encode_pieces(spark: SparkSession, text: Column, dropout: float = 0.1, seed:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode, decode = _encoder(pieces.value, dropout, seed), _decoder(pieces.value)
         for texts in batches:
-            values, ends, lossless = array("i"), [0], []
+            values, ends, lossless = encode(None), [0], []
             for scalar in texts:
                 value = scalar.as_py() or ""
                 ids = encode(value)
                 values.extend(ids)
                 ends.append(len(values))
                 lossless.append(decode(ids) == value)
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32), pa.int32()))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(values, np.int32)))
             yield pa.StructArray.from_arrays([ids, pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return encoded(text)
