@@ -7,6 +7,9 @@ most. Rows with null ids, repeated rows and further columns pass through every s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +61,24 @@ def pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
                           F.col("pieces.ids").alias("piece_ids"))
 
 
+def in_small_batches(stage: Callable) -> Callable:
+    """Hands texts to Python some megabytes at a time, so long documents need little memory."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+        return stage(spark, docs, tables)
+
+    return run_stage
+
+
 STAGES = [
-    ("known language", known_language),
-    ("one of similar documents", one_of_similar),
-    ("no repeated passages", no_repeated_passages),
-    ("mix to targets", mixed),
-    ("subword pieces", pieces),
+    ("known language", in_small_batches(known_language)),
+    ("one of similar documents", in_small_batches(one_of_similar)),
+    ("no repeated passages", in_small_batches(no_repeated_passages)),
+    ("mix to targets", in_small_batches(mixed)),
+    ("subword pieces", in_small_batches(pieces)),
 ]
 
 
