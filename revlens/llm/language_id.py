@@ -97,4 +97,5 @@ def identify_language(text: Column, dictionaries: dict[str, bytes], min_margin:
             out["accepted"] = (out["margin"] >= min_margin) & (out["lang"] != UNKNOWN)
             yield out
 
-    return identified(text)
+    # Else a filter on the answer would make Spark compress every text twice.
+    return identified.asNondeterministic()(text)

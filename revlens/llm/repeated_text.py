@@ -223,7 +223,8 @@ def cut_spans(text: Column, spans: Column) -> Column:
             out.append({"kept": b"".join([*kept, raw[end:]]), "n_removed": removed, "n_spans": runs})
         return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    return cut(text, spans)
+    # Else a filter on the outcome would make Spark cut every text twice.
+    return cut.asNondeterministic()(text, spans)
 
 
 def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
