@@ -5,7 +5,7 @@ leader. A matrix then holds which tokens (shingles) occur in which group. The to
 document shares with a group's union bound what it can share with any member, so only
 groups that can reach the threshold are opened and compared document by document.
 
-Tokens are taken in one order, common ones last. Two sets that overlap enough must share
+Tokens are taken in one order, from rare to common. Two sets that overlap enough must share
 several tokens near the front of that order, so the matrix holds just those.
 """
 
@@ -151,19 +151,20 @@ class _Members:
         return []
 
 
-def common_tokens(texts: DataFrame, total: int) -> np.ndarray:
-    """Sorted tokens that occur in several documents of a bounded sample."""
+def common_tokens(texts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted tokens that occur in several documents of a bounded sample, and in how many."""
     drawn = F.pmod(F.xxhash64("id", F.lit(13)), F.lit(1 << 30)) < min(1.0, ORDER_SAMPLE / max(total, 1)) * (1 << 30)
 
     def repeated(batches):
         sets = [shingle_set(value) for _, value in _fresh(batches, set())]
         tokens, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
-        tokens = tokens[counts > 1]
+        tokens, counts = tokens[counts > 1], counts[counts > 1]
         for at in range(0, len(tokens), BATCH):
-            yield _longs(tokens[at:at + BATCH], names=["token"])
+            yield _longs(tokens[at:at + BATCH], counts[at:at + BATCH], names=["token", "count"])
 
-    often = texts.where(drawn).limit(2 * ORDER_SAMPLE).repartition(2).mapInArrow(repeated, "token long").toArrow()
-    return np.unique(often.column(0).to_numpy().view(np.uint64))
+    often = texts.where(drawn).limit(2 * ORDER_SAMPLE).repartition(2).mapInArrow(repeated, "token long, count long").toArrow()
+    tokens, place = np.unique(often.column(0).to_numpy().view(np.uint64), return_inverse=True)
+    return tokens, np.bincount(place, often.column(1).to_numpy(), len(tokens)).astype(np.int32)
 
 
 def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -182,12 +183,13 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
 
     def fronts(batches):
         held, n = [], 0
+        often, counts = common.value
         for i, value in _fresh(batches, set()):
             tokens = shingle_set(value)
-            if len(common.value):
-                spot = np.minimum(np.searchsorted(common.value, tokens), len(common.value) - 1)
-                late = common.value[spot] == tokens
-                tokens = np.concatenate([tokens[~late], tokens[late]])
+            if len(often):
+                spot = np.minimum(np.searchsorted(often, tokens), len(often) - 1)
+                seen = np.where(often[spot] == tokens, counts[spot], 0)
+                tokens = tokens[np.argsort(seen, kind="stable")]
             size = len(tokens)
             tokens = tokens[:size - -(-size * percent // 100) + 1 + size // SLACK]
             held.append((tokens, np.full(len(tokens), i, np.int64)))
