@@ -6,7 +6,9 @@ document shares with a group's union bound what it can share with any member, so
 groups that can reach the threshold are opened and compared document by document.
 
 Tokens are taken in one order, from rare to common. Two sets that overlap enough must share
-several tokens near the front of that order, so the matrix holds just those.
+several tokens near the front of that order, so the matrix holds just those. Where a shared
+token stands in both sets bounds what the sets can share from there on, which rules out
+most groups that have nothing but a common passage in common.
 """
 
 from __future__ import annotations
@@ -36,17 +38,17 @@ def _front(size: str) -> str:
     return f"({size} - ({size} * {{percent}} + 99) div 100 + 1 + {size} div {SLACK})"
 
 
-def _needed(percent: int, low: str = "0", high: str = "9223372036854775") -> Column:
-    """Front tokens that a set of ``size`` shares with each partner among sets of low .. high tokens.
+def _needed(percent: int) -> Column:
+    """Front tokens that a set of ``size`` shares with each partner.
 
     Linked sets of x and y tokens have a = p (x + y) / (100 + p) in common. Of those, all but
-    x - front(x) stand in the front of x, and likewise for y. Null if no partner has a fitting size.
+    x - front(x) stand in the front of x, and likewise for y.
     """
-    low, high = f"greatest({low}, (size * {percent} + 99) div 100)", f"least({high}, size * 100 div {percent})"
+    low, high = f"((size * {percent} + 99) div 100)", f"(size * 100 div {percent})"
     common = "(({percent} * (size + {other}) + 99 + {percent}) div (100 + {percent}))"
     mine = f"{_front('size')} - size + {common}".format(percent=percent, other=low)
     theirs = f"{_front('{other}')} - {{other}} + {common} - 2".format(percent=percent, other=high)
-    return F.expr(f"if({low} <= {high}, greatest(1, least({mine}, {theirs})), null)")
+    return F.expr(f"greatest(1, least({mine}, {theirs}))")
 
 
 def _longs(*columns: np.ndarray, names: list[str]) -> pa.RecordBatch:
@@ -84,9 +86,9 @@ def _shared(batches):
 
     Rows come sorted by token and id, and a token's rows may span batches.
     """
-    token, ids, leader = np.empty(0, np.int64), np.empty(0, np.int64), None
+    token, ids, size, place, leader = *[np.empty(0, np.int64)] * 4, None
     for b in batches:
-        t, i = (np.concatenate([old, b.column(n).to_numpy()]) for old, n in ((token, 0), (ids, 1)))
+        t, i, s, p = (np.concatenate([old, b.column(n).to_numpy()]) for n, old in enumerate((token, ids, size, place)))
         if not len(t):
             continue
         first = np.concatenate([[True], t[1:] != t[:-1]])
@@ -97,9 +99,9 @@ def _shared(batches):
         many = ~first | np.append(~first[1:], False) | (lead != i)
         # The last token's first row waits for the next batch, unless company is already known.
         wait = first[-1] and not many[-1]
-        token, ids = (t[-1:], i[-1:]) if wait else (t[:0], i[:0])
+        token, ids, size, place = (x[-1:] if wait else x[:0] for x in (t, i, s, p))
         leader = (t[-1], lead[-1])
-        yield _longs(t[many], i[many], lead[many], names=["token", "id", "leader"])
+        yield _longs(t[many], i[many], s[many], p[many], lead[many], names=["token", "id", "n", "place", "leader"])
 
 
 def _linked(common: np.ndarray | int, x: int, y: np.ndarray | int, percent: int):
@@ -192,17 +194,18 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
                 tokens = tokens[np.argsort(seen, kind="stable")]
             size = len(tokens)
             tokens = tokens[:size - -(-size * percent // 100) + 1 + size // SLACK]
-            held.append((tokens, np.full(len(tokens), i, np.int64)))
+            held.append((tokens, np.full(len(tokens), i, np.int64), np.full(len(tokens), size, np.int64), np.arange(len(tokens))))
             n += len(tokens)
             if n > BATCH:
-                yield _longs(*map(np.concatenate, zip(*held)), names=["token", "id"])
+                yield _longs(*map(np.concatenate, zip(*held)), names=["token", "id", "n", "place"])
                 held, n = [], 0
         if held:
-            yield _longs(*map(np.concatenate, zip(*held)), names=["token", "id"])
+            yield _longs(*map(np.concatenate, zip(*held)), names=["token", "id", "n", "place"])
 
     known = texts.where("id is not null")
-    tokens = store(known.mapInArrow(fronts, "token long, id long").repartition("token").sortWithinPartitions("token", "id")
-                   .mapInArrow(_shared, "token long, id long, leader long"), "tokens")
+    front = "token long, id long, n long, place long"
+    tokens = store(known.mapInArrow(fronts, front).repartition("token").sortWithinPartitions("token", "id")
+                   .mapInArrow(_shared, f"{front}, leader long"), "tokens")
     wanted = sizes.where("id is not null and size > 0").groupBy("id").agg(F.min("size").alias("size"))
     alive = store(tokens.groupBy("id").count().join(wanted, "id").where(F.col("count") >= _needed(percent)).select("id", "size"), "alive")
 
@@ -222,15 +225,21 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
 
     # The matrix of tokens and groups, where a token is in more than one.
     owned = store(alive.join(groups, "id", "left").select("id", "size", F.coalesce("component_id", "id").alias("own")), "owned")
-    extents = owned.groupBy(F.col("own").alias("group")).agg(F.min("size").alias("low"), F.max("size").alias("high"), F.count(F.lit(1)).alias("members"))
+    extents = owned.groupBy(F.col("own").alias("group")).agg(F.count(F.lit(1)).alias("members"))
     grouped = store(owned.join(extents.select(F.col("group").alias("own"), F.struct("members", "group").alias("rank")), "own"), "groups")
-    held = tokens.select("token", "id").join(grouped, "id")
+    held = tokens.drop("leader").join(grouped, "id")
     spanning = held.groupBy("token").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most").select("token")
     held = store(held.join(spanning, "token"), "matrix")
     # Members of the smaller group ask the larger one, so a huge group is asked as a whole and never asks.
-    matrix = held.select("token", F.col("own").alias("group"), F.col("rank").alias("larger")).distinct()
-    shared = held.join(matrix, "token").where(F.col("rank") < F.col("larger")).groupBy("id", "size", "group").count()
-    opened = store(shared.join(extents, "group").where(F.col("count") >= _needed(percent, "low", "high"))
+    # Of c tokens that sets of x and y tokens share, the first few stand where c - few + 1 or more are left in
+    # each set, and c is at least p (x + y) / (100 + p). Only tokens that stand so for some member count.
+    few = f"(1 + (n * {percent} + 99) div 100 div {SLACK})"
+    matrix = held.groupBy("token", F.col("own").alias("group"), F.col("rank").alias("larger")).agg(
+        F.min("n").alias("least"), F.max(F.expr(f"100 * n - {100 + percent} * place")).alias("reach"))
+    fits = F.expr(f"{percent} * greatest(least, (n * {percent} + 99) div 100) <= 100 * n - {100 + percent} * (place - {few} + 1)"
+                  f" and {percent} * n <= reach + {100 + percent} * ({few} - 1)")
+    shared = held.join(matrix, "token").where((F.col("rank") < F.col("larger")) & fits).groupBy("id", "n", "group").count()
+    opened = store(shared.where(F.col("count") >= F.expr(few)).select("id", "group").distinct().join(extents, "group")
                    .select("id", "group", F.ceil(F.col("members") / BLOCK_ROWS).alias("parts")), "opened")
 
     # Open groups: each part of a group meets all documents that its bound lets in.
