@@ -2,15 +2,15 @@
 
 Each rule has a condition evaluated every 15 s on one or more series, a hold
 period and a severity. A rule is pending from the first true evaluation, firing once
-the condition has held for the whole hold period, and resolved when it stops. A
-missed evaluation (no data) ends a run as a false one does. Runs are found with the
-gaps-and-islands rule: consecutive 15 s grid points minus their row number are
-constant within a run, so every step is a grouped aggregate or a per-series window.
+the condition has held for the whole hold period, and resolved when it stops. A sample
+counts until the next one of its series, for a bounded time: a minute for scraped
+series, so that a missed scrape ends nothing, and a day for the values of reports.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from revlens.operators import telemetry as tel
 
 STEP = 15
+# Seconds that a value counts when no newer one follows.
+SCRAPE_CARRY = 60
+REPORT_CARRY = 86400
 
 
 @dataclass(frozen=True)
@@ -58,9 +61,14 @@ def _grid(ts: Column) -> Column:
     return tel.nearest_grid(ts, STEP)
 
 
-def _cond(df: DataFrame, rule: str, ts: Column, series: Column, cond: Column) -> DataFrame:
+def _cond(df: DataFrame, rule: str, ts: Column, series: Column, cond: Column,
+          carry: int = SCRAPE_CARRY) -> DataFrame:
     return df.select(F.lit(rule).alias("rule"), series.cast("string").alias("series"), ts.alias("ts"),
-                     cond.alias("cond"))
+                     cond.alias("cond"), F.lit(carry).alias("carry"))
+
+
+def _any_of(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def metric_conditions(samples: DataFrame) -> DataFrame:
@@ -88,10 +96,7 @@ def metric_conditions(samples: DataFrame) -> DataFrame:
         r = res.where(F.col("resource") == resource)
         ts = F.col("ts") + F.expr("INTERVAL 120 SECONDS") if resource == "cpu" else F.col("ts")
         parts.append(_cond(r, rule, ts, F.concat_ws(" ", "instance", "mountpoint"), F.col("pct") > 85))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _any_of(parts)
 
 
 def request_conditions(requests: DataFrame) -> DataFrame:
@@ -101,62 +106,68 @@ def request_conditions(requests: DataFrame) -> DataFrame:
     parts = [_cond(err, "SentimentApiHighErrorRate", end5, F.lit("api"), F.col("ratio_5xx") > 0.05)]
     inv = tel.invalid_input_rates(requests).groupBy("window_start").agg(F.sum("rate").alias("rate"))
     parts.append(_cond(inv, "SentimentApiHighInvalidReviewRate", end5, F.lit("api"), F.col("rate") > 0.2))
-    flight = tel.active_requests(requests)
-    per_pane = flight.groupBy("endpoint", "method", tel.pane_start(F.col("ts"), STEP).alias("pane")).agg(
-        F.max("in_flight").alias("m"))
-    total = per_pane.groupBy("pane").agg(F.sum("m").alias("m"))
-    parts.append(_cond(total, "SentimentApiActiveRequestsHigh", F.timestamp_seconds(F.col("pane") + STEP),
-                       F.lit("api"), F.col("m") > 20))
+    # one running count over all endpoints; it stays as it is until it changes
+    flight = tel.active_requests(requests.withColumns({"endpoint": F.lit("all"), "method": F.lit("all")}))
+    last = flight.groupBy(tel.pane_start(F.col("ts"), STEP).alias("pane")).agg(F.max_by("in_flight", "ts").alias("m"))
+    parts.append(_cond(last, "SentimentApiActiveRequestsHigh", F.timestamp_seconds(F.col("pane") + STEP),
+                       F.lit("api"), F.col("m") > 20, REPORT_CARRY))
     q = tel.latency_quantiles(requests)
     p95 = q.where((F.col("series") == "inference") & (F.col("quantile") == 0.95))
     parts.append(_cond(p95, "SentimentApiLatencyHigh", end5, F.lit("api"), F.col("value") > 0.2))
     anomaly = tel.latency_anomaly(q)
     parts.append(_cond(anomaly, "SentimentApiLatencyAnomaly", end5, F.lit("api"), F.col("anomaly")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _any_of(parts)
 
 
 def check_conditions(drift_checks: DataFrame, stage_timings: DataFrame) -> DataFrame:
     """Drift checks and training-run durations as conditions at their report times."""
-    drift = _cond(drift_checks, "SentimentDriftDetected", _grid(F.col("checked_at")), F.col("deployment"),
+    reported = drift_checks.where("drift_detected is not null or drift_score is not null")
+    drift = _cond(reported, "SentimentDriftDetected", _grid(F.col("checked_at")), F.col("deployment"),
                   F.coalesce(F.col("drift_detected"), F.lit(False))
-                  | F.coalesce(F.col("drift_score") > 0.25, F.lit(False)))
+                  | F.coalesce(F.col("drift_score") > 0.25, F.lit(False)), REPORT_CARRY)
     runs = tel.stage_throughput(stage_timings).where(F.col("stage").isNull()).join(
         stage_timings.groupBy("run_id").agg(F.max("recorded_at").alias("at")), "run_id")
-    dur = _cond(runs, "SentimentPipelineDurationHigh", _grid(F.col("at")), F.col("run_id"), F.col("seconds") > 300)
+    dur = _cond(runs, "SentimentPipelineDurationHigh", _grid(F.col("at")), F.lit("training"),
+                F.col("seconds") > 300, REPORT_CARRY)
     return drift.unionByName(dur)
 
 
+def report_conditions(gauges: DataFrame) -> DataFrame:
+    """Conditions of the cleaning and intake reports, whose gauges are scraped."""
+    return _any_of([_cond(gauges.where(F.col("metric") == metric), rule, _grid(F.col("ts")), F.col("instance"), cond)
+                    for rule, metric, cond in (
+                        ("SentimentRejectedRowsHigh", "data_rejected_ratio", F.col("value") > 0.05),
+                        ("SentimentBatchQuarantined", "batch_pipeline_quarantined", F.col("value") == 1),
+                        ("SentimentBatchChunkFailures", "batch_pipeline_failed_chunks", F.col("value") > 0))])
+
+
 def sustained_alerts(conditions: DataFrame, rules=RULES) -> DataFrame:
-    """One row per run of a true condition: pending_at, firing_at (NULL if it never held
-    for the whole hold period), resolved_at (the first evaluation after the run) and the
-    number of true evaluations."""
+    """One row per time that a condition held without a break: pending_at, firing_at (NULL if
+    it did not last for the hold period), resolved_at (the next sample against it, or when
+    the last one no longer counts) and the number of samples for it."""
     spark = conditions.sparkSession
     rule_table = spark.createDataFrame([(r.name, r.severity, r.hold_seconds) for r in rules],
                                        "rule string, severity string, hold_seconds int")
-    true_points = (conditions.where(F.col("cond")).select("rule", "series", F.unix_seconds("ts").alias("t"))
-                   .distinct().withColumn("g", F.floor(F.col("t") / STEP).cast("long")))
-    w = Window.partitionBy("rule", "series").orderBy("g")
-    islands = true_points.withColumn("island", F.col("g") - F.row_number().over(w))
-    runs = islands.groupBy("rule", "series", "island").agg(F.min("g").alias("g0"), F.max("g").alias("g1"),
-                                                           F.count(F.lit(1)).alias("evaluations"))
+    at = (F.floor(F.unix_seconds("ts") / STEP) * STEP).cast("long")
+    points = conditions.groupBy("rule", "series", at.alias("t")).agg(
+        F.coalesce(F.max("cond"), F.lit(False)).alias("on"), F.max("carry").alias("carry"))
+    w = Window.partitionBy("rule", "series").orderBy("t")
+    points = points.withColumn("until", F.least(F.lead("t").over(w), F.col("t") + F.col("carry")))
+    goes_on = F.coalesce(F.lag("on").over(w) & (F.lag("until").over(w) >= F.col("t")), F.lit(False))
+    points = points.withColumn("starts", (F.col("on") & ~goes_on).cast("int"))
+    runs = points.withColumn("run", F.sum("starts").over(w)).where("on").groupBy("rule", "series", "run").agg(
+        F.min("t").alias("t0"), F.max("until").alias("t1"), F.count(F.lit(1)).alias("evaluations"))
     # the rule table has one row per rule
     runs = runs.join(F.broadcast(rule_table), "rule")
-    steps = F.ceil(F.col("hold_seconds") / F.lit(STEP)).cast("long")
-    fires = (F.col("g1") - F.col("g0")) >= steps
+    fires = F.col("t1") - STEP - F.col("t0") >= F.col("hold_seconds")
     return runs.select(
-        "rule", "severity", "series", F.timestamp_seconds(F.col("g0") * STEP).alias("pending_at"),
-        F.when(fires, F.timestamp_seconds((F.col("g0") + steps) * STEP)).alias("firing_at"),
-        F.timestamp_seconds((F.col("g1") + 1) * STEP).alias("resolved_at"),
-        F.col("evaluations").cast("long"))
+        "rule", "severity", "series", F.timestamp_seconds("t0").alias("pending_at"),
+        F.when(fires, F.timestamp_seconds(F.col("t0") + F.col("hold_seconds"))).alias("firing_at"),
+        F.timestamp_seconds("t1").alias("resolved_at"), F.col("evaluations").cast("long"))
 
 
 def evaluate_alerts(requests: DataFrame, samples: DataFrame, drift_checks: DataFrame,
-                    stage_timings: DataFrame) -> DataFrame:
-    """All rules whose series these inputs carry (the intake and cleaning rules need
-    their own reports as input and are evaluated by ``sustained_alerts`` on those)."""
-    conds = metric_conditions(samples).unionByName(request_conditions(requests)).unionByName(
-        check_conditions(drift_checks, stage_timings))
-    return sustained_alerts(conds)
+                    stage_timings: DataFrame, report_gauges: DataFrame) -> DataFrame:
+    """All rules over the series that these tables carry."""
+    return sustained_alerts(_any_of([metric_conditions(samples), request_conditions(requests),
+                                     check_conditions(drift_checks, stage_timings), report_conditions(report_gauges)]))

@@ -97,13 +97,12 @@ def tfidf_moments(rows: DataFrame, terms: DataFrame, ngram_min: int = 1, ngram_m
     return moments_from_counts(counts, terms, rows.count(), id_col)
 
 
-def drift_baseline(rows: DataFrame, n_terms: int = 50, top_k: int = 25, vocabulary_cap: int = 100,
+def drift_baseline(rows: DataFrame, n_terms: int = 50, vocabulary_cap: int = 100,
                    stop_words=None, id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
     """Baseline statistics as (section, key, value).
 
     Sections: sentiment_prior, rating_prior (shares), length (mean, variance,
-    median, p95, p99, min, max), vocabulary_size (min(cap, terms)), top_terms
-    (count of the top_k terms), tfidf_mean and tfidf_variance per tracked term.
+    median, p95, p99, min, max), vocabulary_size (min(cap, terms)), tfidf_mean and tfidf_variance per tracked term.
     The tracked terms are the n_terms most frequent of the same term counts.
     """
     total = F.sum("n").over(Window.partitionBy(F.lit(0)))
@@ -121,14 +120,12 @@ def drift_baseline(rows: DataFrame, n_terms: int = 50, top_k: int = 25, vocabula
     vocab_size = per_term.groupBy().agg(F.least(F.count(F.lit(1)), F.lit(vocabulary_cap)).cast("double")
                                         .alias("value")).select(F.lit("vocabulary_size").alias("section"),
                                                                 F.lit("terms").alias("key"), "value")
-    top = most_frequent(per_term, top_k).select(
-        F.lit("top_terms").alias("section"), F.col("term").alias("key"), F.col("total").cast("double").alias("value"))
     moments = moments_from_counts(counts, most_frequent(per_term, n_terms), rows.count(), id_col)
     means = moments.select(F.lit("tfidf_mean").alias("section"), F.col("term").alias("key"), F.col("mean").alias("value"))
     variances = moments.select(F.lit("tfidf_variance").alias("section"), F.col("term").alias("key"),
                                F.col("variance").alias("value"))
     out = s_prior
-    for part in (r_prior, length, vocab_size, top, means, variances):
+    for part in (r_prior, length, vocab_size, means, variances):
         out = out.unionByName(part)
     return out
 

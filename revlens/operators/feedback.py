@@ -8,6 +8,7 @@ is parsed on its own with ``try_parse_json`` so a bad line never fails the job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from revlens.functions.labels import LABELS, rating_from_label
 from revlens.functions.rows import long_rows, settle
 from revlens.functions.text import char_length, clean_text, strip_ws
 from revlens.functions.times import first_present, parse_iso_timestamp
+from revlens.session import is_missing_path
 
 FEEDBACK_FIELDS = ("review_text", "predicted_sentiment", "actual_sentiment", "source", "submitted_at",
                    "timestamp", "created_at")
@@ -25,17 +27,19 @@ def read_feedback_log(lines: DataFrame) -> DataFrame:
     """One row per non-blank line with its tag (invalid_json, not_object or NULL) and
     the object's fields as strings (NULL when absent or when the line is no object).
 
-    Strict JSON: text after the closing bracket makes the line invalid.
+    Strict JSON: anything after the first value makes the line invalid.
     """
     body = strip_ws("line")
     parsed = lines.select("line_id", "log_file", "line_no", body.alias("__body")).where(F.col("__body") != "")
     parsed = parsed.withColumn("__v", F.try_parse_json("__body"))
     kind = F.schema_of_variant(F.col("__v"))
     is_object = kind.startswith("OBJECT")
-    is_array = kind.startswith("ARRAY")
-    trailing_ok = (F.when(is_object, F.col("__body").endswith("}"))
-                   .when(is_array, F.col("__body").endswith("]")).otherwise(F.lit(True)))
-    tag = (F.when(F.col("__v").isNull() | ~trailing_ok, F.lit("invalid_json"))
+    # The parser stops after the first value. Only a line that is one value and nothing else
+    # still parses as the single item of an array and as the value of a field.
+    item = F.try_parse_json(F.concat(F.lit("["), "__body", F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), "__body", F.lit("}")))
+    whole = item.isNotNull() & field.isNotNull() & F.try_variant_get(item, "$[1]", "variant").isNull()
+    tag = (F.when(F.col("__v").isNull() | ~whole, F.lit("invalid_json"))
            .when(~is_object, F.lit("not_object")))
     parsed = parsed.withColumn("tag", tag)
     fields = [F.when(F.col("tag").isNull(), F.try_variant_get("__v", f"$.{name}", "string")).alias(name)
@@ -219,7 +223,9 @@ def append_feedback(captured: DataFrame, log_path: str) -> int:
     try:
         existing = spark.read.parquet(log_path).select("line_id")
         new = captured.join(existing, "line_id", "left_anti")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         new = captured
     new = new.cache()
     n = new.count()

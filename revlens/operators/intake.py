@@ -26,12 +26,12 @@ def normalize_incoming(parsed: DataFrame) -> DataFrame:
     """Review-schema rows of parsed intake records.
 
     Text and ids are stripped; rating is a lenient number truncated toward zero;
-    sentiment is stripped and lowercased. Defaults apply only to columns absent from
+    NULL if it is no number or too large; sentiment is stripped and lowercased. Defaults apply only to columns absent from
     the file's header: id incoming-<record_no, 6 digits>, sentiment from the rating
     (or 'unknown' without one), source incoming_review_batch, rating NULL.
     """
     rating_num = F.col("rating").try_cast("double")
-    rating = F.when(F.col("has_rating"), rating_num.cast("int"))
+    rating = F.when(F.col("has_rating"), rating_num.try_cast("int"))
     review_id = F.when(F.col("has_review_id"), strip_ws("review_id")).otherwise(
         F.format_string("incoming-%06d", F.col("record_no")))
     sentiment = (F.when(F.col("has_sentiment"), F.lower(strip_ws("sentiment")))
@@ -61,7 +61,7 @@ REASON_ORDER = ("missing_review_text_column", "empty_review_text", "empty_review
 
 def quarantine_batches(files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Files rejected whole: the first failing rule in file order of rules, and how many
-    records fail that rule. Files whose header lacks review_text fail even when empty.
+    records fail that rule. Files with a header alone pass.
     """
     parsed = parsed if parsed is not None else parse_csv_files(files)
     rating_num = F.col("rating").try_cast("double")
@@ -81,7 +81,7 @@ def quarantine_batches(files: DataFrame, parsed: DataFrame | None = None) -> Dat
     row_bad = per_file.select("file_id", reason.alias("r")).where(F.col("r").isNotNull()).select(
         "file_id", "r.reason", F.col("r.bad_rows").cast("long").alias("bad_rows"))
     heads = file_headers(files)
-    missing = heads.where(~F.array_contains("header", F.lit("review_text"))).select(
+    missing = heads.where(~F.array_contains("header", F.lit("review_text")) & (F.col("records") > 0)).select(
         "file_id", F.lit("missing_review_text_column").alias("reason"), F.col("records").alias("bad_rows"))
     names = files.select("file_id", "file_name")
     return missing.unionByName(row_bad).join(names, "file_id").select("file_id", "file_name", "reason", "bad_rows")
@@ -198,10 +198,10 @@ def ledger_events(files: DataFrame) -> DataFrame:
 
 
 def latest_batch_events(files: DataFrame, limit: int = 10) -> DataFrame:
-    """The newest batch (latest arrival) and its ``limit`` newest events that belong to
-    it or to no batch, newest first."""
+    """The newest batch and its ``limit`` newest events that belong to it or to no batch,
+    newest first. A replayed file stays the batch it was, so it does not become the newest."""
     ledger = batch_ledger(files)
-    newest = ledger.orderBy(F.col("last_seen_at").desc(), F.col("batch_id").desc()).limit(1).select(
+    newest = ledger.orderBy(F.col("created_at").desc(), F.col("batch_id").desc()).limit(1).select(
         F.col("batch_id").alias("newest_batch_id"), "file_name", "rows", "last_seen_at")
     events = ledger_events(files)
     order = [F.col("event_time").desc(), F.col("file_id").desc(), F.col("event_type").desc()]

@@ -169,7 +169,7 @@ def _largest_remainder(counts: DataFrame, class_col: str, size_col: str, total_c
     """Shares ``part_col`` rows among classes in proportion to ``size_col``.
 
     Floors first; the leftover goes one row each to the largest remainders, ties by
-    class name (NULL last). Integer arithmetic only, so it is exact.
+    class name (NULL first). Integer arithmetic only, so it is exact.
     """
     dec = "decimal(38,0)"
     num = F.col(part_col).cast(dec) * F.col(size_col).cast(dec)
@@ -177,7 +177,7 @@ def _largest_remainder(counts: DataFrame, class_col: str, size_col: str, total_c
     floor_ = F.when(total > 0, ((num - F.pmod(num, total)) / total).cast("long")).otherwise(F.lit(0).cast("long"))
     rem = F.when(total > 0, F.pmod(num, total)).otherwise(F.lit(0).cast(dec))
     whole = Window.partitionBy(F.lit(0))
-    ordered = Window.partitionBy(F.lit(0)).orderBy(F.col("__rem").desc(), F.col(class_col).asc_nulls_last())
+    ordered = Window.partitionBy(F.lit(0)).orderBy(F.col("__rem").desc(), F.col(class_col).asc_nulls_first())
     out = (counts.withColumn("__floor", floor_).withColumn("__rem", rem)
            .withColumn("__left", F.col(part_col) - F.sum("__floor").over(whole))
            .withColumn("__pos", F.row_number().over(ordered)))

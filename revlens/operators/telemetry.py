@@ -170,8 +170,8 @@ def active_requests(requests: DataFrame) -> DataFrame:
         F.struct(F.col("started_at").alias("ts"), F.lit(1).alias("d")),
         F.struct(request_end(F.col("started_at"), F.col("duration_s")).alias("ts"), F.lit(-1).alias("d")))).alias("e"))
     per_ts = events.groupBy("endpoint", "method", F.col("e.ts").alias("ts")).agg(F.sum("e.d").alias("d"))
-    per_ts = per_ts.withColumn("__day", F.to_date("ts"))
-    cum = running_totals(per_ts, "__day", [F.col("ts")], ["d"], group_cols=["endpoint", "method"])
+    per_ts = per_ts.withColumn("__minute", F.date_trunc("minute", "ts"))
+    cum = running_totals(per_ts, "__minute", [F.col("ts")], ["d"], group_cols=["endpoint", "method"])
     return cum.select("endpoint", "method", "ts", F.col("cum_d").cast("long").alias("in_flight"))
 
 

@@ -429,7 +429,8 @@ def table_dir(base_dir: str) -> str:
 def sustained_alerts(spark, base_dir):
     from revlens.operators.alerts import evaluate_alerts
     return evaluate_alerts(_requests(spark, base_dir), _t(spark, base_dir, "metric_samples"),
-                           _t(spark, base_dir, "drift_checks"), _t(spark, base_dir, "stage_timings"))
+                           _t(spark, base_dir, "drift_checks"), _t(spark, base_dir, "stage_timings"),
+                           _t(spark, base_dir, "report_gauges"))
 
 
 def lifecycle_summary(spark, base_dir):

@@ -8,8 +8,10 @@ value may not convert). ``build_session`` is a convenience for jobs and tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job of this library wants, whatever the cluster size.
@@ -47,17 +49,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """True if a read failed because nothing is stored there, not for any other fault."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when it is unset
-    (a local session, as in tests) a fresh local folder is created and registered.
+    Uses ``spark.checkpoint.dir`` as the cluster names it. When it is unset, a local
+    session gets a fresh local folder; on a cluster, whose machines would not see each
+    other's files there, it is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     local = tempfile.mkdtemp(prefix="revlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

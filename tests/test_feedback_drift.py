@@ -29,6 +29,17 @@ def test_scan_tags_bad_lines(spark):
     assert got[10].review_text == "ok" and got[10].actual_sentiment is None
 
 
+def test_scan_takes_only_whole_lines_as_json(spark):
+    # made-up lines: text after the first value, or brackets that would close a wrapper
+    bad = ['{"review_text":"x"} {"b":1}', '{"review_text":"x"}}', "42 abc", "[1] [2]", "1] [2", "1} {", "1, 2", '{"a":1}, {"b":2}', "{"]
+    fine = ["42", "null", "[1, 2]", '"a ] } b"', "[]"]
+    objects = ['{"review_text":"x] }"}', "{}"]
+    lines = spark.createDataFrame([(i, "a.jsonl", i, x) for i, x in enumerate(bad + fine + objects)],
+                                  "line_id long, log_file string, line_no long, line string")
+    got = [r.tag for r in FB.read_feedback_log(lines).orderBy("line_id").collect()]
+    assert got == ["invalid_json"] * len(bad) + ["not_object"] * len(fine) + [None] * len(objects)
+
+
 def test_validate_reasons_and_defaults(spark):
     text = "This blender stopped working after a week."
     lines = [

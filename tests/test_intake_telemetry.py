@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import intake as I
 from revlens.operators import telemetry as T
-from revlens.sources.intake_csv import read_intake_csv
+from revlens.sources.intake_csv import parse_csv_files, read_intake_csv
 from revlens.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -37,7 +37,7 @@ def test_csv_parsing_by_header(spark):
 def test_normalize_defaults_only_for_absent_columns(spark):
     contents = [("a.csv", "review_text,rating\nGood enough product here,5\nBad one,1\nMid,abc\n"),
                 ("b.csv", "review_id,review_text,sentiment\n ,x, Positive \n")]
-    parsed = __import__("revlens.sources.intake_csv", fromlist=["x"]).parse_csv_files(_files(spark, contents))
+    parsed = parse_csv_files(_files(spark, contents))
     got = {(r.file_id, r.record_no): r for r in I.normalize_incoming(parsed).collect()}
     assert got[(0, 1)].review_id == "incoming-000001" and got[(0, 1)].sentiment == "positive"
     assert got[(0, 2)].sentiment == "negative" and got[(0, 3)].rating is None
@@ -45,13 +45,25 @@ def test_normalize_defaults_only_for_absent_columns(spark):
     assert got[(0, 1)].source == "incoming_review_batch"
 
 
+def test_ratings_that_are_no_whole_number_do_not_fail_the_job(spark):
+    parsed = parse_csv_files(_files(spark, [("a.csv", "review_text,rating\na,nan\nb,99999999999\nc,-2.9\nd,inf\n")]))
+    got = I.normalize_incoming(parsed).orderBy("record_no").collect()
+    assert [r.rating for r in got] == [None, None, -2, None]
+
+
+def test_replayed_old_file_is_not_the_newest_batch(spark):
+    old, new = "review_text\nfirst\n", "review_text\nsecond\nthird\n"
+    got = I.latest_batch_events(_files(spark, [("old.csv", old), ("new.csv", new), ("old.csv", old)])).collect()
+    assert {r.batch_file_name for r in got} == {"new.csv"} and {r.rows for r in got} == {2}
+
+
 def test_quarantine_first_reason(spark):
     contents = [("ok.csv", "review_text,rating\nFine,2.9\n"),
                 ("bad_rating.csv", "review_text,rating\nFine,5.5\nAlso,\n"),
                 ("no_text.csv", "rating\n1\n2\n"),
                 ("empty_text.csv", "review_text,rating\n  ,9\n"),
                 ("bad_label.csv", "review_text,sentiment\nx,Mixed\n"),
-                ("header_only.csv", "review_text\n")]
+                ("header_only.csv", "review_text\n"), ("other_header_only.csv", "rating,source\n")]
     got = {r.file_name: (r.reason, r.bad_rows) for r in I.quarantine_batches(_files(spark, contents)).collect()}
     assert got == {"bad_rating.csv": ("invalid_rating", 2), "no_text.csv": ("missing_review_text_column", 2),
                    "empty_text.csv": ("empty_review_text", 1), "bad_label.csv": ("invalid_sentiment", 1)}
