@@ -18,6 +18,9 @@ from revlens.functions.text import char_length, clean_text, strip_ws
 from revlens.operators.ranking import rank_within
 
 ELIGIBLE_RATINGS = (1, 3, 5)
+# Hash keys are spread evenly over all 64-bit numbers.
+HASH_BOUNDS = (-2**63, 2**63 - 1)
+HASH_BUCKETS = 4096
 
 
 def _as_of(as_of) -> Column:
@@ -143,12 +146,13 @@ def reject_audit(reviews: DataFrame, min_length: int = 20, max_length: int = 300
         F.when(length == 0, "empty_review_text")
         .when(length < min_length, "below_min_text_length")
         .when(length > max_length, "above_max_text_length"))
-    base = base.withColumn("__key", F.lower("review_text"))
-    firsts = (base.where(F.col("__reason").isNull()).groupBy("__key")
-              .agg(F.min("row_no").alias("__first")).withColumnRenamed("__key", "__fkey"))
-    joined = base.join(firsts, (F.col("__key") == F.col("__fkey")) & F.col("__reason").isNull(), "left")
+    base = base.withColumn("__key", F.xxhash64(F.lower("review_text")))
+    firsts = (base.where(F.col("__reason").isNull()).groupBy(F.lower("review_text"))
+              .agg(F.min("row_no").alias("__first"), F.first("__key").alias("__fkey")))
+    # joined by row, not by text, so a text that many rows share is no hot key
+    joined = base.join(firsts, (F.col("row_no") == F.col("__first")) & (F.col("__key") == F.col("__fkey")), "left")
     reason = F.coalesce(F.col("__reason"),
-                        F.when(F.col("row_no") > F.col("__first"), F.lit("duplicate_review_text")))
+                        F.when(F.col("__first").isNull(), F.lit("duplicate_review_text")))
     return joined.select("row_no", *keep_columns, "review_text", reason.alias("rejection_reason"))
 
 
@@ -160,7 +164,8 @@ def seeded_order_key(seed: int, id_col: str = "row_no") -> Column:
 def seeded_shuffle(reviews: DataFrame, seed: int = 42, id_col: str = "row_no") -> DataFrame:
     """A repeatable permutation 1..n of the rows, independent of partitioning."""
     keyed = reviews.select(id_col, seeded_order_key(seed, id_col).alias("__h"))
-    ranked = rank_within(keyed, [], "__h", tie_cols=[id_col], rank_col="shuffle_rank")
+    ranked = rank_within(keyed, [], "__h", tie_cols=[id_col], rank_col="shuffle_rank", bounds=HASH_BOUNDS,
+                         buckets=HASH_BUCKETS)
     return ranked.select(id_col, F.col("shuffle_rank").cast("long"))
 
 
@@ -220,7 +225,8 @@ def stratified_split(rows: DataFrame, seed: int = 42, validation: float = 0.15,
     quotas = split_quotas(rows, class_col, validation, test).select(
         F.col(class_col).alias("__cls"), "test_c", "validation_c")
     keyed = rows.withColumn("__h", seeded_order_key(seed, id_col))
-    ranked = rank_within(keyed, [class_col], "__h", tie_cols=[id_col], rank_col="__r")
+    ranked = rank_within(keyed, [class_col], "__h", tie_cols=[id_col], rank_col="__r", bounds=HASH_BOUNDS,
+                         buckets=HASH_BUCKETS)
     joined = ranked.join(quotas, F.col(class_col).eqNullSafe(F.col("__cls")), "left")
     split = (F.when(F.col("__r") <= F.col("test_c"), "test")
              .when(F.col("__r") <= F.col("test_c") + F.col("validation_c"), "validation")

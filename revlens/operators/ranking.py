@@ -23,11 +23,12 @@ def _bucket_expr(order_col: str, lo, hi, buckets: int):
 
 def rank_within(df: DataFrame, group_cols: list[str], order_col: str, tie_cols: list[str] | None = None,
                 rank_col: str = "rank", buckets: int = DEFAULT_BUCKETS, max_rank: int | None = None,
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, bounds: tuple | None = None) -> DataFrame:
     """Adds ``rank_col`` = 1-based position of each row within its group by ``order_col``.
 
     ``order_col`` must be numeric; ``tie_cols`` break ties. With ``max_rank`` only rows
     ranked at or below it are kept, and ranges past the limit are pruned before ranking.
+    ``bounds``, the least and greatest order value if known, saves the job that finds them.
     """
     tie_cols = tie_cols or []
     key = order_col
@@ -35,12 +36,12 @@ def rank_within(df: DataFrame, group_cols: list[str], order_col: str, tie_cols:
     if descending:
         key = "__neg_order"
         work = work.withColumn(key, -F.col(order_col).cast("double"))
-    bounds = work.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    lo, hi = bounds or work.agg(F.min(key), F.max(key)).first()
+    if lo is None:
         out = work.withColumn(rank_col, F.lit(None).cast("long")).limit(0)
         return out.drop("__neg_order") if descending else out
     bcol = "__bucket"
-    work = work.withColumn(bcol, _bucket_expr(key, bounds["lo"], bounds["hi"], buckets))
+    work = work.withColumn(bcol, _bucket_expr(key, lo, hi, buckets))
     counts = work.groupBy(*group_cols, bcol).agg(F.count(F.lit(1)).alias("__n"))
     w = Window.partitionBy(*group_cols).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
