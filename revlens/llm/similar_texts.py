@@ -67,8 +67,8 @@ def _fresh(batches, seen: set):
 
 
 def _sizes(batches):
-    """(id, size, same): set sizes, and the first document of the task with an equal text."""
-    seen: dict[bytes, tuple[int, int]] = {}
+    """(id, size, same): set sizes, and the first document of the task that has an id and an equal text."""
+    seen: dict[bytes, tuple[int | None, int]] = {}
     for b in batches:
         rows = []
         for i, text in zip(b.column(0).to_pylist(), b.column(1)):
@@ -76,6 +76,8 @@ def _sizes(batches):
             key = hashlib.blake2b(value.encode(errors="replace"), digest_size=16).digest()
             if key not in seen:
                 seen[key] = i, len(shingle_set(value))
+            elif seen[key][0] is None:
+                seen[key] = i, seen[key][1]
             rows.append((i, seen[key][1], seen[key][0]))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["id", "size", "same"]) if rows else \
             pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, ["id", "size", "same"])

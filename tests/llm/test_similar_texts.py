@@ -64,3 +64,8 @@ def test_no_documents_and_no_ids(spark):
     data = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (5, "a b c d e f")], "doc_id long, text string")
     assert sorted((r.n_shingles, r.component_id or 0) for r in similar_documents(data).collect()) == [(2, 0), (2, 0), (2, 5)]
     assert similar_documents(data.limit(0)).count() == 0
+
+
+def test_copies_stay_linked_after_a_row_without_id(spark):
+    data = spark.createDataFrame([(i, "a b c d e f") for i in (None, 5, 6, None, 7, 8)], "doc_id long, text string").coalesce(1)
+    assert sorted((r.id or 0, r.component_id or 0) for r in similar_documents(data).collect()) == [(0, 0), (0, 0), (5, 5), (6, 5), (7, 5), (8, 5)]
