@@ -8,6 +8,7 @@ is then kept with the probability that its combination's tokens were scaled by.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
@@ -15,76 +16,83 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OTHER = "(other)"
-LISTED = 200
 TOPIC_SAMPLE = 10_000
 TOPICS = 8
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, rounds: int = 500) -> np.ndarray:
+def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, rounds: int = 500,
+         places: list[np.ndarray] | None = None) -> np.ndarray:
     """Tokens to take of each cell so that every margin gets its share of ``total``.
 
-    No cell gives more than it has; where that makes a target unreachable, the cells come
-    as near as they can.
+    ``places`` tells where each cell stands in each margin; without it, the axes of ``tokens``
+    are the margins. No cell gives more than it has; where that makes a target unreachable,
+    the cells come as near as they can.
     """
-    taken = tokens * min(1.0, total / max(tokens.sum(), 1e-300))
+    places = [p.ravel() for p in (np.indices(tokens.shape) if places is None else places)]
+    held = tokens.ravel()
+    taken = held * min(1.0, total / max(held.sum(), 1e-300))
     for _ in range(rounds):
         before = taken
-        for axis, share in enumerate(targets):
-            others = tuple(a for a in range(tokens.ndim) if a != axis)
-            now = taken.sum(axis=others)
+        for place, share in zip(places, targets):
+            now = np.bincount(place, taken, len(share)).astype(float)
             scale = np.divide(share * total, now, out=np.ones_like(now), where=now > 0)
-            shape = [-1 if a == axis else 1 for a in range(tokens.ndim)]
-            taken = np.minimum(taken * scale.reshape(shape), tokens)
+            taken = np.minimum(taken * scale[place], held)
         if np.abs(taken - before).max(initial=0) <= 1e-9 * total:
             break
-    return taken
+    return taken.reshape(tokens.shape)
 
 
-def tempered_targets(docs: DataFrame, column: str, weight: str, power: float = 0.7) -> dict[str, float]:
-    """Shares of the heaviest 200 values of ``column``, evened out by ``power``; the rest is one value."""
-    name = F.coalesce(F.col(column).cast("string"), F.lit(OTHER)).alias("value")
-    sums = docs.groupBy(name).agg(F.sum(weight).cast("double").alias("w"))
-    top = sums.where(F.col("value") != OTHER).orderBy(F.desc("w"), "value").limit(LISTED).collect()
-    rest = (sums.agg(F.sum("w")).first()[0] or 0.0) - sum(r["w"] for r in top)
-    shares = {r["value"]: r["w"] ** power for r in top} | ({OTHER: rest**power} if rest > 0 else {})
-    whole = sum(shares.values()) or 1.0
-    return {k: v / whole for k, v in shares.items()}
+def tempered_targets(docs: DataFrame, column: str, weight: str, power: float = 0.7) -> DataFrame:
+    """(value, share) of every value of ``column``, evened out by ``power``; null is a value of its own."""
+    sums = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.coalesce(F.sum(weight), F.lit(0)).cast("double").alias("w"))
+    evened = sums.select("value", F.pow("w", F.lit(power)).alias("share"))
+    whole = evened.agg(F.sum("share")).first()[0] or 1.0
+    return evened.withColumn("share", F.col("share") / whole)
 
 
-def mix_to_targets(docs: DataFrame, weight: str, targets: dict[str, dict[str, float]], share: float, key: list[str],
+def _code(*values: Column) -> Column:
+    """A hash of values in which null differs from every text."""
+    return F.xxhash64(*[F.coalesce(F.concat(F.lit("="), v.cast("string")), F.lit("")) for v in values])
+
+
+def _margin(codes: np.ndarray, shares: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each code in a margin, and the margin's shares; the last is for values not listed."""
+    listed, given = (shares.column(n).to_numpy() for n in range(2))
+    order = np.argsort(listed)
+    spot = np.searchsorted(listed, codes, sorter=order)
+    found = order[np.minimum(spot, len(order) - 1)] if len(order) else np.zeros(len(codes), np.int64)
+    known = listed[found] == codes if len(order) else np.zeros(len(codes), bool)
+    given = np.append(given, max(0.0, 1 - given.sum()))
+    return np.where(known, found, len(listed)), given / given.sum()
+
+
+def mix_to_targets(docs: DataFrame, weight: str, targets: dict[str, DataFrame | dict[str, float]], share: float, key: list[str],
                    seed: int = 0) -> DataFrame:
     """Adds ``keep_probability`` and ``kept``, so that kept documents meet the targets on average.
 
-    ``targets`` gives each margin column the shares of its values; values not listed, and
-    nulls, share what is left to 1. ``share`` is the part of all tokens to keep. Whether a
-    document stays depends on ``seed`` and its ``key`` columns. The table is read twice, so
-    derived columns should be stored first. Documents without tokens stay.
+    ``targets`` gives each margin column the shares of its values, as a dictionary or as a table
+    (value, share). Values not listed share what is left to 1, and so do nulls unless the table
+    lists null. ``share`` is the part of all tokens to keep. Whether a document stays depends on
+    ``seed`` and its ``key`` columns. The table is read twice, so derived columns should be
+    stored first. Documents without tokens stay.
+
+    The driver holds some numbers for each combination of values that occurs.
     """
-    values = {c: sorted({*t, OTHER}) for c, t in targets.items()}
-
-    def place(column: str) -> Column:
-        listed = F.create_map(*[F.lit(x) for i, v in enumerate(values[column]) for x in (v, i)])
-        return F.coalesce(listed[F.col(column).cast("string")], F.lit(values[column].index(OTHER)))
-
-    places = [place(c).alias(f"p{i}") for i, c in enumerate(targets)]
-    tokens = np.zeros([len(v) for v in values.values()])
-    for *cell, w in docs.groupBy(*places).agg(F.sum(weight).cast("double")).collect():  # no more than the listed combinations
-        tokens[tuple(cell)] = w or 0.0
-    wanted = []
-    for column, shares in targets.items():
-        given = np.array([shares.get(v, 0.0) for v in values[column]])
-        given[values[column].index(OTHER)] += max(0.0, 1 - given.sum())
-        wanted.append(given / given.sum())
-    taken = rake(tokens, wanted, share * tokens.sum())
+    spark, columns = docs.sparkSession, [F.col(c) for c in targets]
+    sums = docs.groupBy(*[c.cast("string").alias(f"v{i}") for i, c in enumerate(columns)]).agg(F.coalesce(F.sum(weight), F.lit(0)).cast("double").alias("w"))
+    values = [F.col(f"v{i}") for i in range(len(columns))]
+    cells = sums.select(_code(*values).alias("_cell"), "w", *[_code(v).alias(f"c{i}") for i, v in enumerate(values)]).toArrow()
+    tokens = cells.column("w").to_numpy()
+    margins = []
+    for i, shares in enumerate(targets.values()):
+        table = shares if isinstance(shares, DataFrame) else spark.createDataFrame(list(shares.items()), "value string, share double")
+        margins.append(_margin(cells.column(f"c{i}").to_numpy(), table.select(_code(F.col("value")), "share").toArrow()))
+    places, wanted = zip(*margins)
+    taken = rake(tokens, list(wanted), share * tokens.sum(), places=list(places))
     chance = np.divide(taken, tokens, out=np.ones_like(tokens), where=tokens > 0)
-    # One number a combination, looked up by position.
-    flat, spot = F.lit(0), [place(c) for c in targets]
-    for column, at in zip(targets, spot):
-        flat = flat * len(values[column]) + at
-    cells = docs.sparkSession.createDataFrame(list(enumerate(chance.ravel().tolist())), "_cell int, keep_probability double")
+    chances = spark.createDataFrame(pa.table({"_cell": cells.column("_cell"), "keep_probability": chance}))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
-    mixed = docs.drop("keep_probability", "kept").withColumn("_cell", flat.cast("int")).join(F.broadcast(cells), "_cell", "left").drop("_cell")
+    mixed = docs.drop("keep_probability", "kept").withColumn("_cell", _code(*columns)).join(F.broadcast(chances), "_cell", "left").drop("_cell")
     return mixed.withColumn("kept", (draw < F.col("keep_probability")) | (F.coalesce(F.col(weight), F.lit(0)) == 0))
 
 

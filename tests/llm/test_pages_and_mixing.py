@@ -63,6 +63,14 @@ def test_mix_follows_targets(spark):
     assert mixing.mix_to_targets(docs.limit(0), "n", targets, 0.3, ["id"]).count() == 0
 
 
+def test_each_of_many_sources_has_its_own_target(spark):
+    docs = spark.range(2500).select("id", F.when(F.col("id") % 250 > 0, F.col("id") % 250).alias("source"), (F.col("id") % 250 + 1).alias("n"))
+    mixed = mixing.mix_to_targets(docs, "n", {"source": mixing.tempered_targets(docs, "source", "n")}, 0.1, ["id"])
+    got = {r[0] or 0: r[1] for r in mixed.groupBy("source").agg(F.sum(F.col("keep_probability") * F.col("n"))).collect()}
+    evened = np.arange(1, 251) ** 0.7
+    assert np.allclose([got[i] for i in range(250)], 0.1 * 10 * np.arange(1, 251).sum() * evened / evened.sum())
+
+
 def test_topics_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a b  c", "x")] + [(i, f"w{i % 3} w{i % 3}", "y") for i in range(3, 60)],
                                  "doc_id long, text string, topic string")
