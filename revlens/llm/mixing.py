@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOPIC_SAMPLE = 10_000
+from revlens.llm.components import store
+
 TOPICS = 8
 
 
@@ -100,24 +99,21 @@ def words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
 
 
-def with_topics(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def with_topics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``topic`` (a cluster of word use) and ``n_words``.
 
-    The clusters are fitted on at most TOPIC_SAMPLE documents, then every document is
-    assigned. Where the sample has fewer than TOPICS different texts, all are
-    topic 0.
+    Word weights and clusters are fitted on all documents, equal texts counting once. Where
+    fewer than TOPICS texts differ, all are topic 0.
     """
     rows = docs.drop("topic", "n_words").withColumn("_words", words(text)).withColumn("n_words", F.size("_words").cast("long"))
-    total = docs.count()
-    drawn = F.pmod(F.xxhash64(F.col(key), F.lit(5)), F.lit(1 << 30)) < min(1.0, TOPIC_SAMPLE / max(total, 1)) * (1 << 30)
-    sample = rows.where(drawn & (F.col("n_words") > 0)).select("_words").limit(TOPIC_SAMPLE)
     counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=512)
-    if sample.isEmpty():
+    counted = counts.transform(rows.where("n_words > 0").select("_words", F.xxhash64(text).alias("_text")))
+    different = store(counted.groupBy("_text").agg(F.first("_counts").alias("_counts")).select("_counts"), "word-counts")
+    if different.isEmpty():
         return rows.withColumn("topic", F.lit(0)).drop("_words")
-    weights = Pipeline(stages=[counts, IDF(inputCol="_counts", outputCol="_weights")]).fit(sample)
-    weighted = weights.transform(sample).select("_weights")
-    different = weighted.select(vector_to_array("_weights")).distinct().limit(TOPICS).count()
-    if different < TOPICS:
+    weights = IDF(inputCol="_counts", outputCol="_weights").fit(different)
+    weighted = weights.transform(different).select("_weights")
+    if weighted.select(F.xxhash64("_weights")).distinct().limit(TOPICS).count() < TOPICS:
         return rows.withColumn("topic", F.lit(0)).drop("_words")
     topics = KMeans(featuresCol="_weights", predictionCol="topic", k=TOPICS, seed=7, maxIter=8).fit(weighted)
-    return topics.transform(weights.transform(rows)).drop("_words", "_counts", "_weights")
+    return topics.transform(weights.transform(counts.transform(rows))).drop("_words", "_counts", "_weights")

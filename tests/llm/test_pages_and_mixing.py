@@ -77,3 +77,13 @@ def test_topics_of_odd_texts(spark):
     got = mixing.with_topics(docs).collect()
     assert len(got) == 60 and sum(r.n_words for r in got) == 3 + 57 * 2
     assert mixing.with_topics(docs.limit(0)).count() == 0
+
+
+def test_copies_do_not_move_topics(spark):
+    # Made up for the test: nine kinds of text, then one of them many times over.
+    texts = [f"k{i % 9} k{i % 9} k{i % 9} w{i}" for i in range(180)]
+    got = []
+    for copies in (0, 3000):
+        docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:1] * copies)], "doc_id long, text string")
+        got.append([r.topic for r in mixing.with_topics(docs).where("doc_id < 180").orderBy("doc_id").collect()])
+    assert got[0] == got[1] and len(set(got[0])) == mixing.TOPICS
