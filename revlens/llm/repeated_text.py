@@ -4,7 +4,8 @@ A passage is a window of bytes. The smallest hash inside a window, its anchor, i
 wherever the window occurs, so windows only need comparing among equal anchors. Anchors
 met once are ruled out by a bit table of fixed size; for the others, the stretch of text
 whose windows share the anchor is sent along. Equal stretches are counted as one run, and
-the windows of the remaining ones are hashed and matched.
+the windows of the remaining ones are hashed and matched. Where very many stretches share
+an anchor, as around a common footer, their windows are counted by hash over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SEGMENTS = 256
 FOUND = "key long, start long, end long"
 STRETCHES = "anchor long, key long, start long, windows long, same long, bytes binary"
 GATHERED = 1 << 25
+# Stretches of one anchor that a task may hold at once.
+CROWD = 10_000
+WINDOWS = "hash long, n long, key long, start long, end long"
 
 _BYTE = np.random.default_rng(21).integers(1, 2**63, 256, dtype=np.uint64)
 _POWERS, _INVERSE = powers(PIECE + 4096), powers(PIECE + 4096, pow(BASE, -1, 2**64))
@@ -136,6 +140,52 @@ def _matched(rows: list[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["key", "start", "end"])
 
 
+def _crowded_spans(stretches: DataFrame, length: int) -> DataFrame:
+    """The repeated spans of anchors with any number of stretches, by counting hashes over all tasks.
+
+    Windows that repeat within some rows are told at once and counted as one row, so a common
+    window makes few rows.
+    """
+
+    def hashed(batches):
+        for b in batches:
+            for at in range(0, len(b), 2048):
+                yield from each(b.slice(at, 2048))
+
+    def each(b):
+        key, start, windows, same = (b.column(n).to_numpy() for n in ("key", "start", "windows", "same"))
+        yield rows(same, np.ones(len(b), np.int64), key, start, start + windows - 1 + length)
+        stored = np.flatnonzero(np.asarray(b.column("bytes").is_valid()))
+        if not len(stored):
+            return
+        n = windows[stored]
+        data = np.frombuffer(b"".join(b.column("bytes")[int(i)].as_py() for i in stored), np.uint8)
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        firsts = np.cumsum(n + length - 1) - (n + length - 1)
+        hashes = np.concatenate([rolling(data[f:f + w + length - 1], length) for f, w in zip(firsts, n)]).view(np.int64)
+        owner = np.repeat(stored, n)
+        different, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        told = times[group] > 1
+        more = different[times > 1]
+        yield rows(more, np.full(len(more), 2), None, None, None)
+        opens = told & ~(np.concatenate([[False], told[:-1]]) & (place > 0))
+        closes = told & ~(np.concatenate([told[1:], [False]]) & (place < windows[owner] - 1))
+        yield rows(None, None, key[owner[opens]], start[owner[opens]] + place[opens], start[owner[closes]] + place[closes] + length)
+        once = ~told
+        first = start[owner[once]] + place[once]
+        yield rows(hashes[once], np.ones(len(first), np.int64), key[owner[once]], first, first + length)
+
+    def rows(*columns):
+        size = max(len(c) for c in columns if c is not None)
+        return pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()) if c is None else pa.array(c, pa.int64()) for c in columns],
+                                          ["hash", "n", "key", "start", "end"])
+
+    windows = store(stretches.select("key", "start", "windows", "same", "bytes").mapInArrow(hashed, WINDOWS), "windows")
+    repeated = windows.where("hash is not null").groupBy("hash").agg(F.sum("n").alias("times")).where("times > 1").select("hash")
+    told = windows.where("hash is null").select("key", "start", "end")
+    return told.unionByName(windows.where("key is not null").join(repeated, "hash").select("key", "start", "end"))
+
+
 def repeated_spans(keyed: DataFrame, length: int = 400) -> DataFrame:
     """(key, start, end) of byte spans made of windows that also start elsewhere.
 
@@ -201,8 +251,12 @@ def repeated_spans(keyed: DataFrame, length: int = 400) -> DataFrame:
         if held:
             yield from _matched(held, length)
 
-    sent = keyed.select("key", "text").mapInArrow(stretches, STRETCHES)
-    return sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, FOUND)
+    sent = store(keyed.select("key", "text").mapInArrow(stretches, STRETCHES), "stretches")
+    crowds = store(sent.where("same is not null").groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowds")
+    crowded = sent.where("same is not null").join(F.broadcast(crowds), "anchor", "left_semi")
+    others = sent.join(F.broadcast(crowds.withColumn("crowd", F.lit(True))), "anchor", "left").where("crowd is null or same is null").drop("crowd")
+    found = others.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(match, FOUND)
+    return found if crowds.isEmpty() else found.unionByName(_crowded_spans(crowded, length))
 
 
 def cut_spans(text: Column, spans: Column) -> Column:

@@ -22,8 +22,8 @@ def expected(texts, length):
     return out
 
 
-@pytest.mark.parametrize("piece", [150, 1 << 19])
-def test_cuts_equal_plain_search(spark, monkeypatch, piece):
+@pytest.mark.parametrize("piece, crowd", [(150, 10_000), (1 << 19, 10_000), (1 << 19, 2), (150, 0)])
+def test_cuts_equal_plain_search(spark, monkeypatch, piece, crowd):
     # Made up for the test: passages just under, at and over the length, copies, periods, edits.
     rng, length = random.Random(6), 100
     letters = "abcdefg é"
@@ -35,6 +35,7 @@ def test_cuts_equal_plain_search(spark, monkeypatch, piece):
     texts = ["".join(word(rng.randrange(0, 90)) + rng.choice([*passages, ""]) for _ in range(rng.randrange(1, 5))) for _ in range(60)]
     texts += [texts[3]] * 5 + [None, "", "a" * 350, "ab" * 90, word(99), texts[5][:200] + "x" + texts[5][200:]]
     monkeypatch.setattr(repeated_text, "PIECE", piece)
+    monkeypatch.setattr(repeated_text, "CROWD", crowd)
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     data = spark.createDataFrame(rows, "doc_id long, text string, cut string").repartition(3)
     got = {r.doc_id: (bytes(r.cut.kept), r.cut.n_removed, r.cut.n_spans) for r in repeated_text.without_repeats(data, length=length).collect()}
