@@ -1,30 +1,38 @@
 """Subword encoding with seeded merge-dropout, and its exact decoding.
 
-Symbols merge in order of piece score, taken from an agenda. A keyed hash of each
-candidate merge decides whether it is skipped, so one text can be cut in many ways that
-all decode to the same text. With dropout 0 the pieces are those of the model's library.
+Symbols merge in order of piece score, taken from an agenda. Each candidate merge may be
+skipped, by draws that depend on the seed, the text and the place in it, so one text can be
+cut in many ways that all decode to the same text. With dropout 0 the pieces are those of
+the model's library.
+
+What a chunk of text becomes when given merges are skipped never changes, so that is
+remembered; which merges are skipped is drawn anew for every chunk of every text.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from revlens.llm.shingles import BASE, mixed
 
 SPACE = "▁"
-REMEMBERED_CHUNKS = 200_000
-# Different cuts of a chunk under one seed; a text moves through them in turn. Other seeds give others.
-VARIANTS = 2
+REMEMBERED_CUTS = 400_000
+# Chunks with more candidate merges are cut each time, as their cuts hardly ever recur.
+FEW_MERGES = 32
 # Merges stay inside a chunk where no piece of the model spans two. The first form parts letters,
 # digits and signs; the second only needs pieces without line ends and with spaces in front alone.
 CHUNKS = [re.compile(f" *[^\\W\\d_²]+| *\\d+| *(?:[^\\w \n{SPACE}]|[_²])+| +|[\n{SPACE}]"),
@@ -50,34 +58,37 @@ def chunk_pattern(pieces: tuple[tuple[str, float, bool], ...]) -> re.Pattern:
     raise ValueError("the model has pieces with line ends, or with spaces after other characters")
 
 
-class Chunks(dict):
-    """Piece ids of each chunk of text under one variant of the dropout."""
+class Cuts(dict):
+    """(piece ids, candidate merges) of a chunk, or of (chunk, *skips) with those candidates skipped."""
 
-    def __init__(self, ids: dict[str, int], ranks: dict[str, int], of_byte: list[int], dropout: float, key: int):
+    def __init__(self, ids: dict[str, int], ranks: dict[str, int], of_byte: list[int]):
         super().__init__()
-        self.ids, self.ranks, self.of_byte, self.key = ids, ranks, of_byte, key
-        self.limit = int(dropout * 2**32)
+        self.ids, self.ranks, self.of_byte = ids, ranks, of_byte
         self.kind = "H" if max(of_byte + list(ids.values())) < 65536 else "I"
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED_CHUNKS:
+    def __missing__(self, key: str | tuple) -> tuple[bytes, int]:
+        if len(self) >= REMEMBERED_CUTS:
             self.clear()
-        self[chunk] = out = array(self.kind, self.cut(chunk)).tobytes()
+        self[key] = out = self.cut(key, iter(())) if isinstance(key, str) else self.cut(key[0], iter(key[1:]))
         return out
 
-    def cut(self, chunk: str) -> list[int]:
+    def cut(self, chunk: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        """Cuts ``chunk``; ``skips`` are the rising numbers of the candidates to skip, in agenda order."""
         if chunk == SPACE:  # the sign itself, which must not decode to a space
-            return [self.of_byte[b] for b in chunk.encode()]
-        text, ranks, limit = chunk.replace(" ", SPACE), self.ranks, self.limit
-        n, key = len(text), zlib.crc32(chunk.encode(), self.key)
+            return array(self.kind, [self.of_byte[b] for b in chunk.encode()]).tobytes(), 0
+        text, ranks = chunk.replace(" ", SPACE), self.ranks
+        n, met, skip = len(text), 0, next(skips, -1)
         end, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(text[i:i + 2])) is not None]
         heapq.heapify(agenda)
         while agenda:
             _, i, e = heapq.heappop(agenda)
             j = end[i]
-            if j >= n or j < 0 or end[j] != e or (
-                    limit and ((key + i * 0x9E3779B1 + e * 0x85EBCA77) * 0x7FEB352D >> 15 & 0xFFFFFFFF) < limit):
+            if j >= n or j < 0 or end[j] != e:
+                continue
+            met += 1
+            if met - 1 == skip:
+                skip = next(skips, -1)
                 continue
             end[i], end[j] = e, -1
             if e < n:
@@ -92,7 +103,7 @@ class Chunks(dict):
             known = self.ids.get(piece)
             out.extend([self.of_byte[b] for b in piece.encode()] if known is None else (known,))
             i = end[i]
-        return out
+        return array(self.kind, out).tobytes(), met
 
 
 class Encoder:
@@ -103,23 +114,45 @@ class Encoder:
         order = {x: r for r, x in enumerate(sorted({x for _, x, _ in pieces}, reverse=True))}
         ranks = {s: order[pieces[i][1]] for s, i in ids.items() if len(s) > 1}
         of_byte = [i for i, (*_, byte) in enumerate(pieces) if byte]
-        self.seed, self.pattern = seed, chunk_pattern(pieces)
-        self.variants = [Chunks(ids, ranks, of_byte, dropout, zlib.crc32(f"{seed}/{v}".encode()))
-                         for v in range(VARIANTS if dropout else 1)]
+        self.seed, self.pattern, self.cuts = seed & (2**64 - 1), chunk_pattern(pieces), Cuts(ids, ranks, of_byte)
+        self.dropout, self.rate = dropout, math.log1p(-dropout) if dropout < 1 else -math.inf
 
     def __call__(self, text: str | None) -> array:
-        out = array(self.variants[0].kind)
+        out = array(self.cuts.kind)
         if not text:
             return out
         chunks = self.pattern.findall(" " + text)
-        n = len(self.variants)
-        first = zlib.crc32(text.encode(), self.seed & 0xFFFFFFFF) % n
-        cut = [b""] * len(chunks)
-        for v in range(n):
-            cut[v::n] = map(self.variants[(first + v) % n].__getitem__, chunks[v::n])
+        cut, merges = map(list, zip(*map(self.cuts.__getitem__, chunks)))
+        if self.dropout:
+            self.skip(cut, chunks, np.array(merges), xxh3_64_intdigest(text.encode(errors="replace"), self.seed))
         out.frombytes(b"".join(cut))
         return out
 
+    def passed(self, key: int, place: np.ndarray, turn: int) -> np.ndarray:
+        """How many candidates are merged before the next skip, for chunks at each ``place`` of a text."""
+        drawn = mixed(np.uint64(key) ^ mixed(place.astype(np.uint64) * np.uint64(BASE) + np.uint64(turn + 1)))
+        return np.floor(np.log1p((drawn >> np.uint64(11)) * -(2.0**-53)) / self.rate).astype(np.int64)
+
+    def skip(self, cut: list[bytes], chunks: list[str], merges: np.ndarray, key: int) -> None:
+        """Puts other cuts where merges are skipped."""
+        place = np.arange(len(chunks))
+        for at in np.flatnonzero(merges > FEW_MERGES).tolist():
+            draws = (int(n) for turn in count() for n in self.passed(key + turn & (2**64 - 1), np.arange(at, at + 1024), at))
+            cut[at], _ = self.cuts.cut(chunks[at], accumulate(draws, lambda last, n: last + 1 + n))
+            merges[at] = 0
+        names, last = [(c,) for c in chunks], np.full(len(chunks), -1)
+        for turn in count():
+            skips = last + 1 + self.passed(key, place, turn)
+            hit = np.flatnonzero(skips < merges)
+            if not len(hit):
+                return
+            place, last = place[hit], skips[hit]
+            names = [(*names[h], s) for h, s in zip(hit.tolist(), last.tolist())]
+            found, merges = zip(*map(self.cuts.__getitem__, names))
+            merges = np.array(merges)
+            for at, ids in zip(place.tolist(), found):
+                cut[at] = ids
+
 
 class Decoder:
     """Turns piece ids back into the exact text."""
@@ -135,7 +168,7 @@ class Decoder:
 
 @lru_cache(maxsize=1)
 def _encoder(pieces: tuple, dropout: float, seed: int) -> Encoder:
-    """The encoder of this Python worker, kept with its chunks for the tasks that follow."""
+    """The encoder of this Python worker, kept with its cuts for the tasks that follow."""
     return Encoder(pieces, dropout, seed)
 
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+from array import array
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -55,6 +57,21 @@ def test_dropout_varies_pieces_and_decodes_exactly(spark, texts):
     assert sum(r.a != r.c for r in rows) > len(rows) / 2
 
 
+def test_each_occurrence_of_a_word_is_cut_anew():
+    pieces = subword_dropout.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encode, rng, n = subword_dropout.Encoder(pieces, 0.1, 1), random.Random(3), 4000
+    word, line_end = "understanding", encode("\n")[-1]
+    # What comes of skipping one candidate in ten at random.
+    drawn = Counter(encode.cuts.cut(word, iter([i for i in range(200) if rng.random() < 0.1]))[0] for _ in range(n))
+    for texts in ([f"\n{word}" * n], [f"{i}\n{word}" for i in range(n)]):  # by place in a text, and by text
+        got = Counter()
+        for ids in map(list, map(encode, texts)):
+            ends = [i for i, x in enumerate(ids) if x == line_end] + [len(ids)]
+            got.update(array(encode.cuts.kind, ids[a + 1:b]).tobytes() for a, b in zip(ends, ends[1:]))
+        assert sum(got.values()) == n and len(got) > 20
+        assert all(abs(got[cut] - times) < 0.05 * n for cut, times in drawn.items())
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the and of to in that with for".split(), "de": "der die und das nicht mit ein ist".split()}
     rng = random.Random(1)
