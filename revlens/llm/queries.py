@@ -1,7 +1,7 @@
 """The operators applied to whole tables, each returning one compact row per input row.
 
 Every function takes the session and the folder of the tables ``documents``
-(doc_id, text, lang, source), ``embeddings`` (vec_id, embedding) and ``pages``
+(doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and ``pages``
 (page_id, url, html).
 """
 
@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.filter_audit import audit_documents
 from revlens.llm.language_id import fit_dictionaries, identify_language
 from revlens.llm.mixing import mix_to_targets, tempered_targets, with_topics
+from revlens.llm.personal_data import KINDS, personal_data
 from revlens.llm.repeated_text import without_repeats
 from revlens.llm.sharding import assign_shards
 from revlens.llm.similar_texts import similar_documents
+from revlens.llm.source_divergence import audit_sources
 from revlens.llm.subword_dropout import encode_pieces
 from revlens.llm.token_counts import count_tokens
 from revlens.llm.vector_links import link_vectors
@@ -119,3 +122,31 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What every document loses when strings of 400 bytes that occur elsewhere are removed."""
     cut = without_repeats(_table(spark, tables, "documents").select("doc_id", "text"), length=400)
     return cut.select("doc_id", _bytes().alias("n_bytes"), "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def source_word_use(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's word use is from its language's other sources, and its ten most typical terms."""
+    return audit_sources(_table(spark, tables, "documents"), min_docs=10)
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, in all 120 orders and at every step."""
+    return audit_documents(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+
+
+def document_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data of every document: counts and digest of what is plainly written, and all spans.
+
+    A span is written as kind:start:end. Disguised identifiers are in ``spans`` and
+    ``n_disguised`` only.
+    """
+    found = _table(spark, tables, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(plain).cast("binary"), 256).alias("base_sha256"), written(F.col("found")).alias("spans"),
+                        (F.size("found") - F.size(plain)).cast("long").alias("n_disguised"))
