@@ -47,21 +47,29 @@ def sliding_from_panes(panes: DataFrame, keys: list[str], sums: list[str], lengt
     return agg.withColumn("window_start", F.timestamp_seconds("__ws")).drop("__ws")
 
 
-def event_rates(requests: DataFrame, length: int = 60, slide: int = 15) -> DataFrame:
-    """Requests per second per window: overall, by status, by endpoint, by predicted label."""
-    rows = distinct_requests(requests)
-    dims = F.array(
-        F.struct(F.lit("all").alias("dimension"), F.lit("").alias("value")),
-        F.struct(F.lit("status").alias("dimension"), F.col("status_code").cast("string").alias("value")),
-        F.struct(F.lit("endpoint").alias("dimension"), F.col("endpoint").alias("value")),
-        F.when(F.col("predicted_sentiment").isNotNull(),
-               F.struct(F.lit("predicted").alias("dimension"), F.col("predicted_sentiment").alias("value"))))
-    exploded = rows.select(pane_start(F.col("started_at"), slide).alias("pane"),
-                           F.explode(F.filter(dims, lambda d: d.isNotNull())).alias("d")).select(
-        "pane", "d.dimension", "d.value")
+def rate_dimensions() -> Column:
+    """The (dimension, value) pairs that a request counts for; reasons belong to 422 responses only."""
+    def pair(dimension: str, value: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
+
+    invalid = (F.col("status_code") == 422) & F.col("invalid_reason").isNotNull()
+    pairs = F.array(pair("all", F.lit("")), pair("status", F.col("status_code").cast("string")), pair("endpoint", F.col("endpoint")),
+                    F.when(F.col("predicted_sentiment").isNotNull(), pair("predicted", F.col("predicted_sentiment"))),
+                    F.when(invalid, pair("invalid_reason", F.col("invalid_reason"))))
+    return F.filter(pairs, lambda d: d.isNotNull())
+
+
+def event_rates(requests: DataFrame, length: int = 60, slide: int = 15, reason_length: int = 300) -> DataFrame:
+    """Requests per second per window: overall, by status, by endpoint and by predicted
+    label over ``length`` seconds, by reason of invalid input over ``reason_length``."""
+    exploded = distinct_requests(requests).select(pane_start(F.col("started_at"), slide).alias("pane"),
+                                                  F.explode(rate_dimensions()).alias("d")).select("pane", "d.*")
     panes = exploded.groupBy("pane", "dimension", "value").agg(F.count(F.lit(1)).alias("n"))
-    win = sliding_from_panes(panes, ["dimension", "value"], ["n"], length, slide)
-    return win.select("window_start", "dimension", "value", (F.col("n") / float(length)).alias("rate"))
+    reasons = F.col("dimension") == "invalid_reason"
+    parts = [sliding_from_panes(panes.where(rows), ["dimension", "value"], ["n"], seconds, slide).select(
+        "window_start", "dimension", "value", (F.col("n") / float(seconds)).alias("rate"))
+        for rows, seconds in ((~reasons, length), (reasons, reason_length))]
+    return parts[0].unionByName(parts[1])
 
 
 def invalid_input_rates(requests: DataFrame, length: int = 300, slide: int = 15) -> DataFrame:
@@ -228,50 +236,59 @@ def _label(name: str) -> Column:
 
 
 def nearest_grid(ts: Column, step: int = 15) -> Column:
-    """The nearest multiple of ``step`` seconds: one scrape's jittered samples share it."""
-    return F.timestamp_seconds((F.round(_epoch_seconds(ts) / step) * step).cast("long"))
+    """The nearest multiple of ``step`` seconds, halfway the later: a scrape's jittered samples share it."""
+    return F.timestamp_seconds((F.floor((F.unix_micros(ts) + step * 500_000) / (step * 1_000_000)) * step).cast("long"))
+
+
+def cpu_utilization(samples: DataFrame, length: int, step: int) -> DataFrame:
+    """(instance, ts, pct) for each window of ``length`` seconds from ``ts`` on.
+
+    A cpu's idle rate is the rise of its idle counter between the samples inside the
+    window, over the time from the first to the last of them. A lower value means that
+    the counter began anew. Cpus with one sample in a window don't count there.
+    """
+    idle = samples.where((F.col("metric") == "node_cpu_seconds_total") & (_label("mode") == "idle")).select(
+        _label("instance").alias("instance"), _label("cpu").alias("cpu"), "ts", "value")
+    before = F.lag("value").over(Window.partitionBy("instance", "cpu").orderBy("ts", "value"))
+    rise = F.when(before.isNull(), 0.0).when(F.col("value") >= before, F.col("value") - before).otherwise(F.col("value"))
+    panes = idle.withColumn("rise", rise).groupBy("instance", "cpu", pane_start(F.col("ts"), step).alias("pane")).agg(
+        F.sum("rise").alias("rise"), F.min(F.struct("ts", "value", "rise")).alias("first"), F.max("ts").alias("last"))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(length // step - 1)), lambda i: F.col("pane") - i * step)
+    windows = panes.select("*", F.explode(starts).alias("start")).groupBy("instance", "cpu", "start").agg(
+        F.sum("rise").alias("rise"), F.min("first").alias("first"), F.max("last").alias("last"))
+    # The first sample's rise began before the window.
+    elapsed = _epoch_seconds(F.col("last")) - _epoch_seconds(F.col("first.ts"))
+    rates = windows.where(F.col("last") > F.col("first.ts")).select(
+        "instance", "start", ((F.col("rise") - F.col("first.rise")) / elapsed).alias("rate"))
+    return rates.groupBy("instance", "start").agg((100.0 - 100.0 * F.avg("rate")).alias("pct")).select(
+        "instance", F.timestamp_seconds("start").alias("ts"), "pct")
 
 
 def resource_utilization(samples: DataFrame, cpu_window: int = 120, step: int = 15) -> DataFrame:
     """Host CPU, memory and disk utilization percent per instance.
 
-    CPU: per cpu, the idle counter's increase between consecutive samples (a drop is a
-    reset, so the increase is the new value) over the elapsed seconds; per
-    ``cpu_window`` window on the ``step`` grid, 100 - 100 * the mean of those rates.
-    Memory and disk at each scrape: 100 * (1 - available / total); disks of type
-    tmpfs, overlay and squashfs are skipped.
+    Memory and disk at each scrape are 100 * (1 - available / total) of the latest samples
+    nearest to its grid point; disks of type tmpfs, overlay and squashfs are skipped.
     """
     s = clean_samples(samples)
-    idle = s.where((F.col("metric") == "node_cpu_seconds_total") & (_label("mode") == "idle")).select(
-        _label("instance").alias("instance"), _label("cpu").alias("cpu"), "ts", "value")
-    w = Window.partitionBy("instance", "cpu").orderBy("ts")
-    prev_v, prev_t = F.lag("value").over(w), F.lag("ts").over(w)
-    inc = F.when(F.col("value") >= prev_v, F.col("value") - prev_v).otherwise(F.col("value"))
-    elapsed = _epoch_seconds(F.col("ts")) - _epoch_seconds(prev_t)
-    rates = idle.select("instance", "ts", F.when(prev_t.isNotNull() & (elapsed > 0), inc / elapsed).alias("rate")) \
-        .where(F.col("rate").isNotNull())
-    panes = rates.groupBy("instance", pane_start(F.col("ts"), step).alias("pane")).agg(
-        F.sum("rate").alias("s"), F.count(F.lit(1)).alias("n"))
-    cpu = sliding_from_panes(panes, ["instance"], ["s", "n"], cpu_window, step).select(
-        "instance", F.col("window_start").alias("ts"), F.lit("cpu").alias("resource"),
-        F.lit(None).cast("string").alias("mountpoint"), (100.0 - 100.0 * F.col("s") / F.col("n")).alias("pct"))
-    mem = s.where(F.col("metric").isin("node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")).groupBy(
-        _label("instance").alias("instance"), nearest_grid(F.col("ts"), step).alias("ts")).agg(
-        F.max(F.when(F.col("metric") == "node_memory_MemAvailable_bytes", F.col("value"))).alias("avail"),
-        F.max(F.when(F.col("metric") == "node_memory_MemTotal_bytes", F.col("value"))).alias("total"))
-    mem = mem.where(F.col("avail").isNotNull() & (F.col("total") > 0)).select(
-        "instance", "ts", F.lit("memory").alias("resource"), F.lit(None).cast("string").alias("mountpoint"),
-        (100.0 * (1.0 - F.col("avail") / F.col("total"))).alias("pct"))
-    disk = s.where(F.col("metric").isin("node_filesystem_avail_bytes", "node_filesystem_size_bytes")
-                   & ~_label("fstype").isin(*SKIPPED_FSTYPES)).groupBy(
-        _label("instance").alias("instance"), _label("mountpoint").alias("mountpoint"),
-        nearest_grid(F.col("ts"), step).alias("ts")).agg(
-        F.max(F.when(F.col("metric") == "node_filesystem_avail_bytes", F.col("value"))).alias("avail"),
-        F.max(F.when(F.col("metric") == "node_filesystem_size_bytes", F.col("value"))).alias("size"))
-    disk = disk.where(F.col("avail").isNotNull() & (F.col("size") > 0)).select(
-        "instance", "ts", F.lit("disk").alias("resource"), "mountpoint",
-        (100.0 * (1.0 - F.col("avail") / F.col("size"))).alias("pct"))
-    return cpu.unionByName(mem).unionByName(disk)
+
+    def used(resource: str, available: str, total: str, mountpoint: Column, rows: Column) -> DataFrame:
+        def latest(metric: str) -> Column:
+            return F.max(F.when(F.col("metric") == metric, F.struct("ts", "value")))["value"]
+
+        per = s.where(F.col("metric").isin(available, total) & rows).groupBy(
+            _label("instance").alias("instance"), mountpoint.alias("mountpoint"), nearest_grid(F.col("ts"), step).alias("at")).agg(
+            latest(available).alias("available"), latest(total).alias("total"))
+        return per.where(F.col("available").isNotNull() & (F.col("total") > 0)).select(
+            "instance", F.col("at").alias("ts"), F.lit(resource).alias("resource"), "mountpoint",
+            (100.0 * (1.0 - F.col("available") / F.col("total"))).alias("pct"))
+
+    none = F.lit(None).cast("string")
+    cpu = cpu_utilization(s, cpu_window, step).select("instance", "ts", F.lit("cpu").alias("resource"), none.alias("mountpoint"), "pct")
+    memory = used("memory", "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes", none, F.lit(True))
+    disk = used("disk", "node_filesystem_avail_bytes", "node_filesystem_size_bytes", _label("mountpoint"),
+                ~F.coalesce(_label("fstype").isin(*SKIPPED_FSTYPES), F.lit(False)))
+    return cpu.unionByName(memory).unionByName(disk)
 
 
 def stage_throughput(timings: DataFrame) -> DataFrame:

@@ -229,21 +229,17 @@ def stream_cooldown(stream: DataFrame, hours: float = 6.0, threshold: float = 0.
 
 # ---------------------------------------------------------------- rates and totals
 
-def stream_event_rates(stream: DataFrame, delay: str = "4 hours", length: str = "60 seconds",
-                       slide: str = "15 seconds", length_s: int = 60) -> DataFrame:
+def stream_event_rates(stream: DataFrame, delay: str = "4 hours", length: int = 60, slide: int = 15,
+                       reason_length: int = 300) -> DataFrame:
     """Sliding request rates on a stream; with a delay covering late rows, the final
     append output equals the batch ``event_rates``."""
     rows = stream.withWatermark("started_at", delay).dropDuplicatesWithinWatermark(["request_id"])
-    dims = F.array(
-        F.struct(F.lit("all").alias("dimension"), F.lit("").alias("value")),
-        F.struct(F.lit("status").alias("dimension"), F.col("status_code").cast("string").alias("value")),
-        F.struct(F.lit("endpoint").alias("dimension"), F.col("endpoint").alias("value")),
-        F.when(F.col("predicted_sentiment").isNotNull(),
-               F.struct(F.lit("predicted").alias("dimension"), F.col("predicted_sentiment").alias("value"))))
-    exploded = rows.select("started_at", F.explode(F.filter(dims, lambda d: d.isNotNull())).alias("d"))
-    agg = exploded.groupBy(F.window("started_at", length, slide), "d.dimension", "d.value").count()
-    return agg.select(F.col("window.start").alias("window_start"), "dimension", "value",
-                      (F.col("count") / float(length_s)).alias("rate"))
+    counted = rows.select("started_at", F.explode(tel_ops.rate_dimensions()).alias("d")).select("started_at", "d.*")
+    reasons = F.col("dimension") == "invalid_reason"
+    parts = [counted.where(kept).groupBy(F.window("started_at", f"{seconds} seconds", f"{slide} seconds"), "dimension", "value").count()
+             .select(F.col("window.start").alias("window_start"), "dimension", "value", (F.col("count") / float(seconds)).alias("rate"))
+             for kept, seconds in ((~reasons, length), (reasons, reason_length))]
+    return parts[0].unionByName(parts[1])
 
 
 def stream_traffic_totals(stream: DataFrame, delay: str = "4 hours") -> DataFrame:

@@ -152,12 +152,45 @@ def test_service_health_drops_late_rows(spark):
     assert got[t0 + dt.timedelta(minutes=25)].fallback == 1 and got[t0 + dt.timedelta(minutes=25)].requests == 1
 
 
-def test_resource_utilization_counter_reset(spark):
+SAMPLES = "ts timestamp, metric string, labels map<string,string>, value double"
+
+
+def test_cpu_utilization_over_gaps_and_resets(spark):
+    t0 = dt.datetime(2026, 10, 31, 23, 0)
+
+    def samples(cpu, values):
+        labels = {"instance": "n1", "cpu": cpu, "mode": "idle"}
+        return [(t0 + dt.timedelta(seconds=s), "node_cpu_seconds_total", labels, v) for s, v in values.items()]
+
+    # cpu 0 starts anew after 15 s; cpu 1 misses two scrapes; cpu 2 has one sample, so it never counts
+    rows = samples("0", {0: 100.0, 15: 112.0, 30: 3.0, 45: 15.0}) + samples("1", {0: 50.0, 45: 59.0}) + samples("2", {15: 1.0})
+    df = spark.createDataFrame(rows + rows[:2] + [(t0, "node_cpu_seconds_total", rows[0][2], float("nan"))], SAMPLES)
+    got = {(r.ts - t0).total_seconds(): r.pct for r in T.resource_utilization(df).where("resource = 'cpu'").collect()}
+    whole = 100 - 100 * ((12 + 3 + 12) / 45 + 9 / 45) / 2
+    want = {-15.0 * k: whole for k in range(5)}  # windows that hold all samples
+    want |= {-75.0: 100 - 100 * (12 + 3) / 30, -90.0: 100 - 100 * 12 / 15, 15.0: 100 - 100 * (3 + 12) / 30, 30.0: 100 - 100 * 12 / 15}
+    assert got == pytest.approx(want)
+
+
+def test_latest_memory_and_disk_sample_of_a_scrape_counts(spark):
     t0 = dt.datetime(2026, 10, 31, 23, 0)
-    labels = {"instance": "n1", "cpu": "0", "mode": "idle"}
-    samples = [(t0 + dt.timedelta(seconds=15 * i), "node_cpu_seconds_total", labels, v)
-               for i, v in enumerate([100.0, 112.0, 3.0, 15.0])]
-    df = spark.createDataFrame(samples, "ts timestamp, metric string, labels map<string,string>, value double")
-    got = {r.ts: r.pct for r in T.resource_utilization(df).where("resource = 'cpu'").collect()}
-    # rates: 12/15, 3/15 (reset), 12/15
-    assert got[t0 + dt.timedelta(seconds=15)] == pytest.approx(100 - 100 * (12 / 15 + 3 / 15 + 12 / 15) / 3)
+
+    def at(seconds, metric, value, **labels):
+        return t0 + dt.timedelta(seconds=seconds), metric, {"instance": "n1", **labels}, value
+
+    disk = {"mountpoint": "/", "fstype": "ext4"}
+    rows = [at(-1, "node_memory_MemTotal_bytes", 100.0), at(-2, "node_memory_MemAvailable_bytes", 90.0), at(3, "node_memory_MemAvailable_bytes", 40.0),
+            at(7.5, "node_memory_MemAvailable_bytes", 10.0), at(20, "node_memory_MemTotal_bytes", 100.0), at(60, "node_memory_MemTotal_bytes", 100.0),
+            at(0, "node_filesystem_size_bytes", 10.0, **disk), at(1, "node_filesystem_avail_bytes", 4.0, **disk),
+            at(0, "node_filesystem_size_bytes", 10.0, mountpoint="/t", fstype="tmpfs"), at(0, "node_filesystem_avail_bytes", 4.0, mountpoint="/t", fstype="tmpfs")]
+    got = {(r.resource, r.mountpoint, (r.ts - t0).total_seconds()): r.pct for r in T.resource_utilization(spark.createDataFrame(rows, SAMPLES)).collect()}
+    assert got == pytest.approx({("memory", None, 0.0): 60.0, ("memory", None, 15.0): 90.0, ("disk", "/", 0.0): 60.0})
+
+
+def test_invalid_input_rates_over_five_minutes(spark):
+    t0 = dt.datetime(2026, 9, 1, 12)
+    schema = "request_id long, started_at timestamp, status_code int, endpoint string, predicted_sentiment string, invalid_reason string"
+    rows = [(1, t0, 422, "/predict", None, "empty"), (1, t0, 422, "/predict", None, "empty"), (2, t0 + dt.timedelta(seconds=290), 422, "/predict", None, "empty"),
+            (3, t0, 422, "/predict", None, None), (4, t0, 200, "/predict", "positive", "empty")]
+    got = {r.window_start: r.rate for r in T.event_rates(spark.createDataFrame(rows, schema)).where("dimension = 'invalid_reason'").collect()}
+    assert len(got) == 20 + 19 and got[t0] == pytest.approx(2 / 300) and got[t0 - dt.timedelta(seconds=15)] == pytest.approx(1 / 300)
