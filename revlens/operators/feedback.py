@@ -8,7 +8,6 @@ is parsed on its own with ``try_parse_json`` so a bad line never fails the job.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +15,12 @@ from revlens.functions.labels import LABELS, rating_from_label
 from revlens.functions.rows import long_rows, settle
 from revlens.functions.text import char_length, clean_text, strip_ws
 from revlens.functions.times import first_present, parse_iso_timestamp
-from revlens.session import is_missing_path
+from revlens.sources.stored import append_once
 
 FEEDBACK_FIELDS = ("review_text", "predicted_sentiment", "actual_sentiment", "source", "submitted_at",
                    "timestamp", "created_at")
+# Lines of the log that share one part of the captured table.
+LINES_PER_PART = 10_000_000
 UNKNOWN_TIME = "1970-01-01 00:00:00"
 
 
@@ -143,18 +144,6 @@ def merge_feedback(train: DataFrame, corrections: DataFrame) -> DataFrame:
     return last
 
 
-def merge_report(train: DataFrame, corrections: DataFrame, merged: DataFrame) -> DataFrame:
-    """Base rows, correction rows, merged rows and net added rows (merged - base)."""
-    base = train.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("base_rows").alias("metric"), "n")
-    corr = corrections.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("correction_rows").alias("metric"), "n")
-    out = merged.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("merged_rows").alias("metric"), "n")
-    rows = base.unionByName(corr).unionByName(out)
-    return rows.unionByName(rows.groupBy().agg(
-        (F.sum(F.when(F.col("metric") == "merged_rows", F.col("n")).otherwise(0))
-         - F.sum(F.when(F.col("metric") == "base_rows", F.col("n")).otherwise(0))).alias("n")).select(
-        F.lit("net_added_rows").alias("metric"), "n"))
-
-
 def feedback_funnel(validated: DataFrame, max_corrections: int = 1000) -> DataFrame:
     """(stage, reason, count): raw, invalid per reason, valid, deduplicated_away,
     capped_away and kept. reason is '' except for invalid rows."""
@@ -214,22 +203,10 @@ def capture_feedback(objects: DataFrame, as_of, default_source: str = "demo") ->
         F.when(is_corr, "correction").otherwise("confirmation").alias("feedback_type"))
 
 
-def append_feedback(captured: DataFrame, log_path: str) -> int:
-    """Appends captured rows whose line_id is not yet in the log table; returns rows added.
+CAPTURED = ("line_id long, review_text string, predicted_sentiment string, actual_sentiment string, source string, "
+            "submitted_at timestamp, is_correction boolean, feedback_type string, part int")
 
-    Idempotent: appending the same rows twice adds nothing.
-    """
-    spark = captured.sparkSession
-    try:
-        existing = spark.read.parquet(log_path).select("line_id")
-        new = captured.join(existing, "line_id", "left_anti")
-    except AnalysisException as error:
-        if not is_missing_path(error):
-            raise
-        new = captured
-    new = new.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(log_path)
-    new.unpersist()
-    return n
+
+def append_feedback(captured: DataFrame, log_path: str) -> None:
+    """Adds captured rows to the log table, each line_id once however often it is sent."""
+    append_once(captured.withColumn("part", (F.col("line_id") / LINES_PER_PART).cast("int")), log_path, CAPTURED, ["line_id"], "part")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.labels import LABELS, sentiment_from_rating
 from revlens.functions.text import strip_ws
-from revlens.sources.intake_csv import file_headers, parse_csv_files
+from revlens.sources.intake_csv import parse_csv_files
 
 CHUNK_SIZE = 500
 NOTIFY_ROWS = 1000
@@ -22,13 +22,14 @@ DEFAULT_SOURCE = "incoming_review_batch"
 ARRIVAL_ORDER = ["modified_at", "file_name", "file_id"]
 
 
-def normalize_incoming(parsed: DataFrame) -> DataFrame:
+def normalize_incoming(parsed: DataFrame, *more: Column) -> DataFrame:
     """Review-schema rows of parsed intake records.
 
     Text and ids are stripped; rating is a lenient number truncated toward zero;
     NULL if it is no number or too large; sentiment is stripped and lowercased. Defaults apply only to columns absent from
     the file's header: id incoming-<record_no, 6 digits>, sentiment from the rating
-    (or 'unknown' without one), source incoming_review_batch, rating NULL.
+    (or 'unknown' without one), source incoming_review_batch, rating NULL. ``more`` are
+    further columns, taken from the parsed records.
     """
     rating_num = F.col("rating").try_cast("double")
     rating = F.when(F.col("has_rating"), rating_num.try_cast("int"))
@@ -40,19 +41,24 @@ def normalize_incoming(parsed: DataFrame) -> DataFrame:
     source = F.when(F.col("has_source"), F.col("source")).otherwise(F.lit(DEFAULT_SOURCE))
     return parsed.select("file_id", "record_no", review_id.alias("review_id"),
                          strip_ws("review_text").alias("review_text"), rating.alias("rating"),
-                         sentiment.alias("sentiment"), source.alias("source"))
+                         sentiment.alias("sentiment"), source.alias("source"), *more)
 
 
-def _row_reason() -> Column:
-    """First failing rule of one record (file-level order applies across records)."""
-    rating_num = F.col("rating").try_cast("double")
-    return (F.when(F.col("missing_required"), F.lit("missing_review_text_column"))
-            .when(F.coalesce(strip_ws("review_text"), F.lit("")) == "", F.lit("empty_review_text"))
-            .when(F.col("has_review_id") & (F.coalesce(strip_ws("review_id"), F.lit("")) == ""),
-                  F.lit("empty_review_id"))
-            .when(F.col("has_rating") & (rating_num.isNull() | ~rating_num.between(1, 5)), F.lit("invalid_rating"))
-            .when(F.col("has_sentiment") & ~F.coalesce(F.lower(strip_ws("sentiment")), F.lit("")).isin(*LABELS),
-                  F.lit("invalid_sentiment")))
+def record_checks() -> dict[str, Column]:
+    """The rules that a parsed record can break, in the order in which they are reported.
+
+    A record of a file without the text column breaks that rule alone.
+    """
+    rating = F.col("rating").try_cast("double")
+    rules = {
+        "empty_review_text": F.coalesce(strip_ws("review_text"), F.lit("")) == "",
+        "empty_review_id": F.col("has_review_id") & (F.coalesce(strip_ws("review_id"), F.lit("")) == ""),
+        "invalid_rating": F.col("has_rating") & (rating.isNull() | ~rating.between(1, 5)),
+        "invalid_sentiment": F.col("has_sentiment")
+        & ~F.coalesce(F.lower(strip_ws("sentiment")), F.lit("")).isin(*LABELS),
+    }
+    present = ~F.col("missing_required")
+    return {"missing_review_text_column": F.col("missing_required"), **{name: present & rule for name, rule in rules.items()}}
 
 
 REASON_ORDER = ("missing_review_text_column", "empty_review_text", "empty_review_id", "invalid_rating",
@@ -64,27 +70,11 @@ def quarantine_batches(files: DataFrame, parsed: DataFrame | None = None) -> Dat
     records fail that rule. Files with a header alone pass.
     """
     parsed = parsed if parsed is not None else parse_csv_files(files)
-    rating_num = F.col("rating").try_cast("double")
-    checks = {
-        "empty_review_text": F.coalesce(strip_ws("review_text"), F.lit("")) == "",
-        "empty_review_id": F.col("has_review_id") & (F.coalesce(strip_ws("review_id"), F.lit("")) == ""),
-        "invalid_rating": F.col("has_rating") & (rating_num.isNull() | ~rating_num.between(1, 5)),
-        "invalid_sentiment": F.col("has_sentiment")
-        & ~F.coalesce(F.lower(strip_ws("sentiment")), F.lit("")).isin(*LABELS),
-    }
-    per_file = parsed.where(~F.col("missing_required")).groupBy("file_id").agg(
-        *[F.count_if(cond).alias(name) for name, cond in checks.items()])
-    reason = None
-    for name in checks:
-        step = F.when(F.col(name) > 0, F.struct(F.lit(name).alias("reason"), F.col(name).alias("bad_rows")))
-        reason = step if reason is None else F.coalesce(reason, step)
-    row_bad = per_file.select("file_id", reason.alias("r")).where(F.col("r").isNotNull()).select(
-        "file_id", "r.reason", F.col("r.bad_rows").cast("long").alias("bad_rows"))
-    heads = file_headers(files)
-    missing = heads.where(~F.array_contains("header", F.lit("review_text")) & (F.col("records") > 0)).select(
-        "file_id", F.lit("missing_review_text_column").alias("reason"), F.col("records").alias("bad_rows"))
-    names = files.select("file_id", "file_name")
-    return missing.unionByName(row_bad).join(names, "file_id").select("file_id", "file_name", "reason", "bad_rows")
+    per_file = parsed.groupBy("file_id").agg(*[F.count_if(rule).alias(name) for name, rule in record_checks().items()])
+    broken = F.coalesce(*[F.when(F.col(name) > 0, F.struct(F.lit(name).alias("reason"), F.col(name).alias("bad_rows")))
+                          for name in REASON_ORDER])
+    return per_file.select("file_id", broken.alias("broken")).where(F.col("broken").isNotNull()).join(
+        files.select("file_id", "file_name"), "file_id").select("file_id", "file_name", "broken.reason", "broken.bad_rows")
 
 
 def quarantine_events(quarantined: DataFrame, files: DataFrame) -> DataFrame:

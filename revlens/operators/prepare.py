@@ -48,13 +48,6 @@ def canonicalize_reviews(source: DataFrame, source_name: str = "public_reviews",
             .select("seq", "review_id", "review_text", "rating", "sentiment", "source", "ingested_at"))
 
 
-def canonicalize_counts(source: DataFrame) -> DataFrame:
-    """One row: records seen, converted and dropped (NULL label)."""
-    return source.agg(F.count(F.lit(1)).alias("seen"),
-                      F.count("label").alias("converted"),
-                      F.count_if(F.col("label").isNull()).alias("dropped"))
-
-
 def filter_eligible(source: DataFrame, min_length: int = 20, max_length: int = 3000) -> DataFrame:
     """Records rated 1, 3 or 5 whose stripped text has min..max characters."""
     stripped = strip_ws("text")
@@ -100,17 +93,26 @@ def ingest_public_reviews(source: DataFrame, max_rows_total: int = 15000, seed:
                        F.lit(source_name).alias("source"), _as_of(as_of).alias("ingested_at"), "seq")
 
 
-def ingest_report(source: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows seen, converted, dropped, and kept per class and per rating, as (metric, key, value)."""
-    seen = canonicalize_counts(source).select(F.explode(long_rows(["metric", "key", "value"], [
-        ("rows_seen", "", F.col("seen")),
-        ("rows_converted", "", F.col("converted")),
-        ("rows_dropped", "", F.col("dropped"))])).alias("m")).select("m.*")
-    by_class = kept.groupBy("sentiment").agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("kept_per_class").alias("metric"), F.col("sentiment").alias("key"), "value")
-    by_rating = kept.groupBy("rating").agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("kept_per_rating").alias("metric"), F.col("rating").cast("string").alias("key"), "value")
-    return seen.unionByName(by_class).unionByName(by_rating)
+def ingest_report(source: DataFrame, max_rows_total: int = 15000, min_length: int = 20, max_length: int = 3000) -> DataFrame:
+    """Where every source record of an ingest run went, as (metric, key, value), zeros included.
+
+    One pass: how many of a class are kept follows from how many are eligible.
+    """
+    k = per_class_limit(max_rows_total)
+    rating = F.col("label") + 1
+    fits = char_length(clean_text(F.coalesce(F.col("text"), F.lit("")))).between(min_length, max_length)
+    counts = source.agg(F.count("*").alias("seen"), F.count("label").alias("converted"),
+                        *[F.count_if((rating == r) & fits).alias(f"eligible_{r}") for r in ELIGIBLE_RATINGS])
+    eligible = [F.col(f"eligible_{r}") for r in ELIGIBLE_RATINGS]
+    kept = [F.least(c, F.lit(k)).cast("long") for c in eligible]
+    facts = [("seen", "", F.col("seen")), ("converted", "", F.col("converted")),
+             ("dropped", "unconverted", F.col("seen") - F.col("converted")),
+             ("dropped", "ineligible", F.col("converted") - sum(eligible, F.lit(0))),
+             ("dropped", "surplus", sum(eligible, F.lit(0)) - sum(kept, F.lit(0))), ("kept", "", sum(kept, F.lit(0)))]
+    facts += [("kept_by_sentiment", sentiment_from_rating(F.lit(r)), n) for r, n in zip(ELIGIBLE_RATINGS, kept)]
+    facts += [("kept_by_rating", str(r), n) for r, n in zip(ELIGIBLE_RATINGS, kept)]
+    return counts.select(F.explode(long_rows(["metric", "key", "value"], facts)).alias("m")).select(
+        "m.metric", "m.key", F.col("m.value").cast("long").alias("value"))
 
 
 def text_key(text_col: str = "review_text") -> Column:
@@ -235,15 +237,18 @@ def stratified_split(rows: DataFrame, seed: int = 42, validation: float = 0.15,
 
 
 def preprocess_reviews(reviews: DataFrame, min_length: int = 20, max_length: int = 3000, seed: int = 42,
-                       validation: float = 0.15, test: float = 0.15) -> DataFrame:
-    """Cleaning run: one row per input row with its rejection reason or its split."""
+                       validation: float = 0.15, test: float = 0.15, more: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaning run: one row per input row with its rejection reason or its split.
+
+    ``more`` names further columns of the input to carry along.
+    """
     audited = reject_audit(reviews, min_length, max_length,
-                           keep_columns=["review_id", "rating", "sentiment"])
+                           keep_columns=["review_id", "rating", "sentiment", *more])
     kept = audited.where(F.col("rejection_reason").isNull())
     rejected = audited.where(F.col("rejection_reason").isNotNull()).withColumn(
         "split", F.lit(None).cast("string"))
     split = stratified_split(kept, seed, validation, test, "sentiment", "row_no")
-    cols = ["row_no", "review_id", "review_text", "rating", "sentiment", "rejection_reason", "split"]
+    cols = ["row_no", "review_id", "review_text", "rating", "sentiment", "rejection_reason", "split", *more]
     return split.select(*cols).unionByName(rejected.select(*cols))
 
 

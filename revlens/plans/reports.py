@@ -25,7 +25,9 @@ from revlens.operators import quality as quality_ops
 from revlens.operators import telemetry as tel_ops
 from revlens.operators.features import FeatureSpec, count_features as count_features_op
 from revlens.operators.features import tfidf_features as tfidf_features_op
-from revlens.session import scratch_path
+from revlens.plans import datasets
+from revlens.plans.intake_run import read_intake, take_in
+from revlens.session import materialize, scratch_path
 from revlens.sources import intake_csv
 from revlens.sources.tables import read_table
 
@@ -51,7 +53,7 @@ def _nb_model(spark, base_dir) -> model_ops.LinearModel:
 # ---------------------------------------------------------------- preparation
 
 def canonicalize_reviews(spark, base_dir):
-    return prep_ops.canonicalize_reviews(_t(spark, base_dir, "source_reviews"), "public_reviews", AS_OF)
+    return datasets.store_canonical(_t(spark, base_dir, "source_reviews"), scratch_path(spark, "canonical"), "public_reviews", AS_OF)[0]
 
 
 def label_from_rating(spark, base_dir):
@@ -72,8 +74,17 @@ def balanced_sample(spark, base_dir):
 
 
 def ingest_public_reviews(spark, base_dir):
-    return prep_ops.ingest_public_reviews(_t(spark, base_dir, "source_reviews"), 15000, SEED, "public_reviews",
-                                          AS_OF)
+    return datasets.store_raw_reviews(_t(spark, base_dir, "source_reviews"), scratch_path(spark, "ingest"), 15000, SEED, "public_reviews", AS_OF)
+
+
+def ingest_report(spark, base_dir):
+    """Where every source record of the ingest run went: converted, dropped by cause, kept per class and rating."""
+    return prep_ops.ingest_report(_t(spark, base_dir, "source_reviews"), 15000)
+
+
+def write_datasets(spark, base_dir):
+    """The cleaned splits and the rejected reviews, exported as CSV datasets and read back."""
+    return datasets.export_datasets(_t(spark, base_dir, "review_rows"), scratch_path(spark, "datasets"), SEED)
 
 
 def reject_audit(spark, base_dir):
@@ -94,11 +105,11 @@ def stratified_split(spark, base_dir):
 
 
 def preprocess_reviews(spark, base_dir):
-    return prep_ops.preprocess_reviews(_t(spark, base_dir, "review_rows"), seed=SEED)
+    return datasets.store_splits(_t(spark, base_dir, "review_rows"), scratch_path(spark, "prepared"), SEED).drop("dataset")
 
 
 def preprocess_summary(spark, base_dir):
-    return prep_ops.preprocess_summary(preprocess_reviews(spark, base_dir))
+    return prep_ops.preprocess_summary(prep_ops.preprocess_reviews(_t(spark, base_dir, "review_rows"), seed=SEED))
 
 
 def clean_top_terms_by_class(spark, base_dir):
@@ -139,7 +150,8 @@ def label_domain_check(spark, base_dir):
 
 
 def validate_review_table(spark, base_dir):
-    return quality_ops.validate_review_table(_t(spark, base_dir, "review_rows"))
+    """The stored validation report; a job that must not go on with bad data uses ``fail=True``."""
+    return datasets.store_validation(_t(spark, base_dir, "review_rows"), scratch_path(spark, "validation"), fail=False)
 
 
 def profile_reviews(spark, base_dir):
@@ -205,10 +217,8 @@ def score_saved_model(spark, base_dir):
 
 
 def validate_requests(spark, base_dir):
-    text = F.col("text")
-    reason = (F.when(text.isNull(), "missing_review_text").when(F.length(text) == 0, "empty_review_text")
-              .when(F.length(text) > 5000, "review_text_too_long"))
-    return _t(spark, base_dir, "source_reviews").select("seq", reason.isNull().alias("valid"), reason.alias("reason"))
+    """Every source text as a scoring request; those that can't be served go to a dead-letter table."""
+    return datasets.store_requests(_texts(spark, base_dir), scratch_path(spark, "requests"))[0]
 
 
 # ---------------------------------------------------------------- evaluation
@@ -284,20 +294,26 @@ def latest_corrections(spark, base_dir):
 
 
 def prepare_feedback(spark, base_dir):
-    return fb_ops.corrections_columns(_latest(spark, base_dir))
+    return datasets.store_corrections(_t(spark, base_dir, "feedback_lines"), scratch_path(spark, "corrections"))
 
 
 def feedback_to_reviews(spark, base_dir):
     return fb_ops.feedback_to_reviews(_latest(spark, base_dir))
 
 
+def _merged(spark, base_dir):
+    prepared = prep_ops.preprocess_reviews(_t(spark, base_dir, "review_rows"), seed=SEED, more=("source",))
+    return datasets.store_merged_train(prepared.where("split = 'train'"), feedback_to_reviews(spark, base_dir), scratch_path(spark, "merged"))
+
+
 def merge_feedback(spark, base_dir):
-    prepared = prep_ops.preprocess_reviews(_t(spark, base_dir, "review_rows"), seed=SEED)
-    train = prepared.where(F.col("split") == "train").select(
-        "row_no", "review_id", "review_text", "rating", "sentiment", F.lit(None).cast("string").alias("source"))
-    source = _t(spark, base_dir, "review_rows").select("row_no", F.col("source").alias("__src"))
-    train = train.join(source, "row_no").withColumn("source", F.col("__src")).drop("__src")
-    return fb_ops.merge_feedback(train, fb_ops.feedback_to_reviews(_latest(spark, base_dir)))
+    return _merged(spark, base_dir)[0]
+
+
+def merge_report(spark, base_dir):
+    """How many rows user corrections add to the training split."""
+    _, counts = _merged(spark, base_dir)
+    return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))
 
 
 def feedback_funnel(spark, base_dir):
@@ -309,7 +325,10 @@ def feedback_accuracy(spark, base_dir):
 
 
 def capture_feedback(spark, base_dir):
-    return fb_ops.capture_feedback(_scan(spark, base_dir).where(F.col("tag").isNull()), AS_OF)
+    """Feedback objects as stored in the captured log, which takes each line once."""
+    log = scratch_path(spark, "feedback-log")
+    fb_ops.append_feedback(fb_ops.capture_feedback(_scan(spark, base_dir).where(F.col("tag").isNull()), AS_OF), log)
+    return spark.read.parquet(log).drop("part")
 
 
 # ---------------------------------------------------------------- drift
@@ -331,7 +350,7 @@ def feature_drift(spark, base_dir):
 
 
 def drift_report(spark, base_dir):
-    return drift_ops.drift_report(*_drift_split(spark, base_dir))
+    return materialize(drift_ops.drift_report(*_drift_split(spark, base_dir)), "drift-report")
 
 
 def retrain_cooldown(spark, base_dir):
@@ -356,12 +375,29 @@ def normalize_incoming(spark, base_dir):
     return intake_ops.normalize_incoming(intake_csv.parse_csv_files(_files(spark, base_dir)))
 
 
+def _taken_in(spark, base_dir, table):
+    """A table that an intake run over all arrivals leaves in a fresh folder."""
+    out = scratch_path(spark, "intake")
+    take_in(_files(spark, base_dir), out)
+    return read_intake(spark, out, table)
+
+
 def quarantine_batches(spark, base_dir):
-    return intake_ops.quarantine_batches(_files(spark, base_dir))
+    """Files turned away, as the intake run stores them next to their error events."""
+    return _taken_in(spark, base_dir, "quarantine").select("file_id", "file_name", "reason", "bad_rows")
 
 
 def batch_ledger(spark, base_dir):
-    return intake_ops.batch_ledger(_files(spark, base_dir))
+    """The stored ledger: one row per distinct accepted file, however often it arrived."""
+    return _taken_in(spark, base_dir, "ledger").select(
+        "file_name", "content_sha256", "batch_id", "created_at", "last_seen_at", F.size("arrival_ids").cast("long").alias("arrivals"),
+        "rows", "duplicate_ids", "label_counts")
+
+
+def batch_event_log(spark, base_dir):
+    """The stored log of what happened to every arrival."""
+    return _taken_in(spark, base_dir, "events").select(
+        "file_id", "event_type", "batch_id", "file_name", "severity", "message", "created_at")
 
 
 def chunk_stats(spark, base_dir):

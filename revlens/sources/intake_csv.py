@@ -78,14 +78,6 @@ def parse_csv_files(files: DataFrame, id_col: str = "file_id", content_col: str
     return settle(recs.select(*cols))
 
 
-def file_headers(files: DataFrame, id_col: str = "file_id", content_col: str = "content") -> DataFrame:
-    """(id, header array, record count) per file, including files without data records."""
-    recs = split_records(F.col(content_col))
-    header = F.transform(split_fields(F.element_at(recs, 1)), lambda h: F.trim(h))
-    return files.select(id_col, F.coalesce(header, F.array().cast("array<string>")).alias("header"),
-                        F.greatest(F.size(recs) - 1, F.lit(0)).cast("long").alias("records"))
-
-
 def read_intake_csv(files: DataFrame) -> DataFrame:
     """The contract view of parsed intake files: raw string fields and missing_required."""
     parsed = parse_csv_files(files)

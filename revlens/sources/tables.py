@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 REVIEW_COLUMNS = ["review_id", "review_text", "rating", "sentiment", "source", "ingested_at"]
 
@@ -35,37 +34,3 @@ def spread_rows(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Writes a result table; overwrite replaces the previous run's table as a whole."""
-    writer = df.write.mode(mode).format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def read_review_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """Reads a headered review CSV with quoted multi-line text, binding columns by name.
-
-    Returns the six review columns (absent ones as NULL) and the list of missing
-    required columns, so a caller can fail before any other check.
-    """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').csv(path))
-    present = set(raw.columns)
-    missing = [c for c in REVIEW_COLUMNS if c not in present]
-    cols = []
-    for c in REVIEW_COLUMNS:
-        if c not in present:
-            cols.append(F.lit(None).cast("string").alias(c))
-        elif c == "rating":
-            cols.append(F.expr(f"try_cast(`{c}` as int)").alias(c))
-        elif c == "ingested_at":
-            cols.append(F.expr(f"try_to_timestamp(`{c}`)").alias(c))
-        else:
-            cols.append(F.col(c))
-    return raw.select(*cols), missing

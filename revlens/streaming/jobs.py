@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators import feedback as fb_ops
-from revlens.operators import intake as intake_ops
 from revlens.operators import models as model_ops
 from revlens.operators import telemetry as tel_ops
-from revlens.sources import intake_csv
+from revlens.plans.intake_run import take_in
 
 
 def _batch_path(base: str, table: str, batch_id: int) -> str:
@@ -113,59 +112,19 @@ def health_table(spark: SparkSession, out_dir: str, length: int = 60) -> DataFra
 
 # ---------------------------------------------------------------- intake
 
-def stream_intake(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True,
-                  max_files_per_trigger: int | None = None):
-    """Intake over a stream of arrivals (file_id, file_name, modified_at, content).
+def stream_intake(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):
+    """Takes in a stream of arrivals (file_id, file_name, modified_at, content).
 
-    Per micro-batch, in arrival order: quarantine bad files (with reason, row count
-    and an error event), and write accepted records under their ledger key (file name
-    and content hash). A key seen before is replaced, so replays and restarts add no
-    rows. ``intake_tables`` reads the final accepted rows, quarantine and ledger.
+    Every micro-batch is one ``take_in`` run over its own arrivals, so replays and restarts
+    add no rows. ``read_intake`` gives the accepted records, the ledger, the files turned
+    away and the event log.
     """
-    spark = stream.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # four outputs read the batch, its parsed records and its quarantine list; a lost
-        # block is recomputed from the batch's own files
-        files = batch.select("file_id", "file_name", "modified_at", "content").persist()
-        parsed = intake_csv.parse_csv_files(files).persist()
-        quarantined = intake_ops.quarantine_batches(files, parsed).persist()
-        quarantined.write.mode("overwrite").parquet(_batch_path(out_dir, "quarantine", batch_id))
-        intake_ops.quarantine_events(quarantined, files).write.mode("overwrite").parquet(
-            _batch_path(out_dir, "events", batch_id))
-        accepted = files.join(quarantined.select("file_id"), "file_id", "left_anti").select(
-            "file_id", "file_name", "modified_at", F.sha2(F.col("content"), 256).alias("content_sha256"))
-        accepted.write.mode("overwrite").parquet(_batch_path(out_dir, "arrivals", batch_id))
-        rows = intake_ops.normalize_incoming(parsed).join(accepted, "file_id")
-        rows.write.mode("overwrite").parquet(_batch_path(out_dir, "records", batch_id))
-        for cached in (quarantined, parsed, files):
-            cached.unpersist()
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: take_in(batch, out_dir)).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return _run(writer.start(), trigger_once)
 
 
-def intake_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Final accepted rows (latest arrival per ledger key), quarantine and ledger views."""
-    arrivals = _read_batches(spark, out_dir, "arrivals").drop("batch_id")
-    records = _read_batches(spark, out_dir, "records").drop("batch_id")
-    order = F.struct(*[F.col(c) for c in intake_ops.ARRIVAL_ORDER])
-    keys = arrivals.groupBy("file_name", "content_sha256").agg(
-        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("arrivals"))
-    keys = keys.select("file_name", "content_sha256", F.col("first.file_id").alias("batch_id"),
-                       F.col("first.modified_at").alias("created_at"), F.col("last.modified_at").alias("last_seen_at"),
-                       F.col("last.file_id").alias("latest_file_id"), "arrivals")
-    latest = records.join(keys.select(F.col("latest_file_id").alias("file_id")), "file_id")
-    quarantine = _read_batches(spark, out_dir, "quarantine").drop("batch_id")
-    return {
-        "accepted": latest.select("file_id", "record_no", "review_id", "review_text", "rating", "sentiment", "source"),
-        "quarantine": quarantine,
-        "ledger": keys,
-    }
-
-
 # ---------------------------------------------------------------- feedback
 
 def stream_feedback(stream: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True):

@@ -61,7 +61,6 @@ def test_canonicalize_shifts_labels(spark):
     out = P.canonicalize_reviews(src, "test_source", "2026-01-01 00:00:00").orderBy("seq").collect()
     assert [r.rating for r in out] == [1, 3, 5]
     assert [r.review_text for r in out] == ["text one", "", "x"]
-    assert P.canonicalize_counts(src).first().dropped == 1
 
 
 def test_reject_audit_reasons_and_boundaries(spark):
