@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from revlens.session import scratch_path
 
 
+# The links left shrink by a constant part each round, so even 2**64 of them need fewer.
+MOST_ROUNDS = 200
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared scratch folder and reads it back, which cuts its lineage."""
     path = scratch_path(df.sparkSession, name)
@@ -24,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = store(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
     joined = None
-    for turn in range(200):
+    for turn in range(MOST_ROUNDS):
         if edges.isEmpty():
             break
 
@@ -39,6 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         redrawn = (edges.join(moves.select(F.col("id").alias("a"), F.col("to").alias("x")), "a")
                    .join(moves.select(F.col("id").alias("b"), F.col("to").alias("y")), "b"))
         edges = store(redrawn.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a < b").distinct(), "links")
+    else:
+        raise RuntimeError(f"links are left after {MOST_ROUNDS} rounds of joining")
     if joined is None:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
     least = joined.groupBy("root").agg(F.min("id").alias("component_id"))

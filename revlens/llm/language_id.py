@@ -20,7 +20,6 @@ WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 PASSAGE_CHARS = 200
 DICTIONARY_BYTES = 120_000
-MAX_LANGUAGES = 300
 # Texts are cut into pieces of this size, so that the dictionary and not the text's own
 # earlier part decides how well the rest compresses.
 PIECE_BYTES = 512
@@ -33,14 +32,14 @@ def letters_only(text: str) -> bytes:
 
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                      dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """Gathers a dictionary of ``dictionary_bytes`` for each language, at most MAX_LANGUAGES.
+    """Gathers a dictionary of ``dictionary_bytes`` for each language.
 
     The bounded sample takes one passage of PASSAGE_CHARS from each document that a hash of
     ``key`` picks, from anywhere in the text. Rows without text or language take no part.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key")).where(
         "lang is not null and text is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().collect()
     if not counts:
         return {}
     wanted = 3 * dictionary_bytes // PASSAGE_CHARS
@@ -70,7 +69,7 @@ class Classifier:
 
     def __call__(self, text: str | None) -> tuple[str, float, float]:
         """(language, score, margin); the margin is the runner-up's excess over the best size."""
-        data = letters_only(text) if text else b""
+        data = letters_only(text) if text and any(map(str.isalpha, text)) else b""
         if not data or not self.by_language:
             return UNKNOWN, 0.0, 0.0
         pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
