@@ -225,30 +225,38 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
     links = store(copies.unionByName(_verified(led.select(F.col("id").alias("a"), "b"), sets, percent)), "links")
     groups = connected_components(links)
 
-    # The matrix of tokens and groups, where a token is in more than one.
-    owned = store(alive.join(groups, "id", "left").select("id", "size", F.coalesce("component_id", "id").alias("own")), "owned")
-    extents = owned.groupBy(F.col("own").alias("group")).agg(F.count(F.lit(1)).alias("members"))
-    grouped = store(owned.join(extents.select(F.col("group").alias("own"), F.struct("members", "group").alias("rank")), "own"), "groups")
-    held = tokens.drop("leader").join(grouped, "id")
-    spanning = held.groupBy("token").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most").select("token")
-    held = store(held.join(spanning, "token"), "matrix")
-    # Members of the smaller group ask the larger one, so a huge group is asked as a whole and never asks.
+    # The matrix of tokens and groups.
+    owned = store(alive.join(groups, "id", "left").select("id", F.coalesce("component_id", "id").alias("group")), "owned")
+    extents = owned.groupBy("group").agg(F.count("*").alias("members"))
+    grouped = store(owned.join(extents, "group"), "groups")
     # Of c tokens that sets of x and y tokens share, the first few stand where c - few + 1 or more are left in
     # each set, and c is at least p (x + y) / (100 + p). Only tokens that stand so for some member count.
     few = f"(1 + (n * {percent} + 99) div 100 div {SLACK})"
-    matrix = held.groupBy("token", F.col("own").alias("group"), F.col("rank").alias("larger")).agg(
-        F.min("n").alias("least"), F.max(F.expr(f"100 * n - {100 + percent} * place")).alias("reach"))
-    fits = F.expr(f"{percent} * greatest(least, (n * {percent} + 99) div 100) <= 100 * n - {100 + percent} * (place - {few} + 1)"
-                  f" and {percent} * n <= reach + {100 + percent} * ({few} - 1)")
-    shared = held.join(matrix, "token").where((F.col("rank") < F.col("larger")) & fits).groupBy("id", "n", "group").count()
-    opened = store(shared.where(F.col("count") >= F.expr(few)).select("id", "group").distinct().join(extents, "group")
-                   .select("id", "group", F.ceil(F.col("members") / BLOCK_ROWS).alias("parts")), "opened")
+    room = f"(100 * n - {100 + percent} * (place - {few} + 1))"
+    matrix = tokens.join(grouped, "id").select("token", "group", "members", "n", "place").repartition("token").groupBy("token", "group", "members").agg(
+        F.min("n").alias("least"), F.max(F.expr(f"100 * n - {100 + percent} * place")).alias("reach"), F.min(F.expr(few)).alias("few"),
+        F.max(F.expr(f"if({percent} * ((n * {percent} + 99) div 100) <= {room}, {room}, null)")).alias("room"),
+        F.min(F.expr(f"{percent} * n - {100 + percent} * ({few} - 1)")).alias("need"))
+    # Near copies share whole runs of tokens. Tokens that the same groups hold count together, as one with a weight,
+    # so a pair of groups costs a row or two and not one for each token. Should two sets of groups have one
+    # signature, more pairs are opened than need be.
+    holders = Window.partitionBy("token")
+    kinds = matrix.select("*", F.bit_xor(F.xxhash64("group")).over(holders).alias("kind"), F.count("*").over(holders).alias("held")).where("held > 1")
+    kinds = kinds.groupBy("kind", "held", F.struct("members", "group").alias("rank")).agg(
+        F.count("*").alias("tokens"), F.min("least").alias("least"), F.max("reach").alias("reach"), F.min("few").alias("few"),
+        F.max("room").alias("room"), F.min("need").alias("need"))
+    # Members of the smaller group ask the larger one, so a huge group is asked as a whole and never asks.
+    asked = kinds.select("kind", "held", F.col("rank").alias("larger"), F.col("least").alias("fewest"), F.col("reach").alias("farthest"))
+    shared = kinds.select("kind", "held", "rank", "tokens", "few", "room", "need").join(asked, ["kind", "held"]).where(
+        F.expr(f"rank < larger and {percent} * fewest <= room and need <= farthest"))
+    opened = store(shared.groupBy("rank", "larger").agg(F.sum("tokens").alias("tokens"), F.min("few").alias("few")).where("tokens >= few").select(
+        F.col("rank.group").alias("asker"), "larger.group", F.ceil(F.col("larger.members") / BLOCK_ROWS).alias("parts")), "opened")
 
     # Open groups: each part of a group meets all documents that its bound lets in.
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    home = (grouped.withColumnRenamed("own", "group").join(opened.select("group", "parts").distinct(), "group")
+    home = (grouped.join(opened.select("group", "parts").distinct(), "group")
             .select(F.xxhash64("group", part).alias("block"), F.lit(0).alias("role"), "id"))
-    guests = (opened.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    guests = (opened.join(grouped.select("id", F.col("group").alias("asker")), "asker").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select(F.xxhash64("group", "part").alias("block"), F.lit(1).alias("role"), "id"))
     met = home.unionByName(guests).join(sets, "id").select("block", "role", "id", "size", "tokens")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
