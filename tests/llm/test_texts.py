@@ -82,7 +82,7 @@ def test_languages_of_held_out_texts(spark):
     found = language_id.identify_language(F.col("text"), learned)
     got = docs.where("doc_id >= 300 and doc_id < 400").select("lang", found.alias("f")).collect()
     assert all(r.f.lang == r.lang and r.f.accepted and 0 <= r.f.score <= 1 for r in got)
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string").select(found.alias("f")).collect()
+    odd = spark.createDataFrame([(None,), ("",), ("12 !?",), ("½ ²",)], "text string").select(found.alias("f")).collect()
     assert all((r.f.lang, r.f.score, r.f.accepted) == ("und", 0.0, False) for r in odd)
     assert language_id.fit_dictionaries(docs.limit(0)) == {}
 
