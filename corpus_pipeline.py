@@ -20,10 +20,15 @@ from revlens.llm.repeated_text import without_repeats
 from revlens.llm.similar_texts import one_of_each_group
 from revlens.llm.subword_dropout import encode_pieces
 
+# Bytes of the repeated passages that are cut. Fifty words take more, even short ones.
+PASSAGE_BYTES = 240
 # Part of all words that the mix keeps.
 MIX_SHARE = 0.8
 
 
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents whose language can't be told; fills in languages that were missing."""
     found = docs.withColumn("_found", identify_language(F.col("text"), fit_dictionaries(docs)))
@@ -36,11 +41,11 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cuts strings of 400 bytes that occur elsewhere; documents with nothing left go.
+    """Cuts strings of PASSAGE_BYTES bytes that occur elsewhere; documents with nothing left go.
 
     A character that a cut would split goes with it.
     """
-    cut = without_repeats(docs)
+    cut = without_repeats(docs, length=PASSAGE_BYTES)
     left = F.translate(F.make_valid_utf8(F.col("cut.kept").cast("string")), "�", "")
     text = F.when(F.col("cut.n_removed") > 0, left).otherwise(F.col("text"))
     changed = cut.withColumn("text", text).where((F.col("cut.n_removed") == 0) | (F.trim("text") != ""))
@@ -62,12 +67,15 @@ def pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def in_small_batches(stage: Callable) -> Callable:
-    """Hands texts to Python some megabytes at a time, so long documents need little memory."""
+    """Hands texts to Python some megabytes at a time, so long documents need little memory.
+
+    The settings stay, as what a stage returns is worked out later; ``run`` puts them back.
+    """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+        for name, value in SMALL_BATCHES.items():
+            spark.conf.set(name, value)
         return stage(spark, docs, tables)
 
     return run_stage
@@ -85,6 +93,11 @@ STAGES = [
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """All stages over ``documents`` in the folder ``tables``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables), name.replace(" ", "-"))
+    before = {name: spark.conf.get(name) for name in SMALL_BATCHES}
+    try:
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, tables), name.replace(" ", "-"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return docs
