@@ -200,12 +200,35 @@ def _hash_shuffles_run(df) -> int:
                if "Exchange hashpartitioning" in line and "ReusedExchange" not in line)
 
 
-def test_scoring_shuffles_the_texts_once(spark):
-    """Scoring and explaining move the raw texts once, by id; every later step runs in place."""
+def test_scoring_shuffles_no_text(spark):
+    """Texts are scored and explained in the tasks that read them."""
     nb = M.fit_naive_bayes(_labelled(spark))
     texts = read_table(spark, data_dir(), "source_reviews").select("seq", "text")
     for df in (M.score_texts(nb, texts), M.explain_predictions(nb, texts)):
-        assert _hash_shuffles_run(df) == 1
+        assert _hash_shuffles_run(df) == 0
+
+
+@pytest.mark.parametrize("link", ["softmax", "ovr"])
+@pytest.mark.parametrize("sublinear", [False, True])
+def test_tfidf_scores_match_plain_sums(spark, link, sublinear):
+    """A made-up model without a neutral class; texts repeat terms and ids, or hold none of its terms."""
+    import math
+
+    table = {"good": (1.5, (-1.0, 0.0, 2.0)), "bad": (2.0, (1.5, 0.0, -0.5)), "good bad": (3.0, (0.25, 0.0, 0.5))}
+    terms = spark.createDataFrame([(t, idf, list(w)) for t, (idf, w) in table.items()], M.WEIGHTS_SCHEMA)
+    model = M.LinearModel("made up", terms, (0.1, None, -0.2), "tfidf", link, FeatureSpec(sublinear_tf=sublinear))
+    counts = {"good good bad": {"good": 2, "bad": 1, "good bad": 1}, "bad": {"bad": 1}, "other": {}, "": {}}
+    df = spark.createDataFrame([(1, t) for t in counts], "seq long, text string")
+    got = M.score_texts(model, df).collect()
+    assert len(got) == len(counts)
+    for row, found in zip(got, counts.values()):
+        value = {t: ((1 + math.log(n)) if sublinear else n) * table[t][0] for t, n in found.items()}
+        norm = math.sqrt(sum(v * v for v in value.values())) or 1.0
+        z = [b + sum(v / norm * table[t][1][c] for t, v in value.items()) for c, b in ((0, 0.1), (2, -0.2))]
+        odds = [math.exp(x) if link == "softmax" else 1 / (1 + math.exp(-x)) for x in z]
+        want = [odds[0] / sum(odds), 0.0, odds[1] / sum(odds)]
+        assert [row.p_negative, row.p_neutral, row.p_positive] == pytest.approx(want)
+        assert row.predicted == ("negative" if want[0] >= want[2] else "positive")
 
 
 def test_explanations_match_brute_force(spark):
