@@ -40,6 +40,20 @@ def term_counts(rows: DataFrame, id_col: str, text_col: str, ngram_min: int = 1,
             .groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
+def frequent_enough(stats: DataFrame, n: int) -> DataFrame:
+    """The rows of (term, total, ...) whose total may be among the ``n`` largest.
+
+    A sort with a limit alone sends the first n terms of every partition to one task. After
+    this only n terms and those that tie with the last of them are left in all. The terms
+    are counted by total; there are few different totals, as T occurrences make at most sqrt(2 T).
+    """
+    larger = F.coalesce(F.sum("size").over(
+        Window.partitionBy(F.lit(0)).orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = stats.groupBy("total").agg(F.count(F.lit(1)).alias("size")).withColumn("larger", larger)
+    least = sizes.where(F.col("larger") < n).agg(F.min("total").alias("__least"))  # one row
+    return stats.join(F.broadcast(least), F.col("total") >= F.col("__least")).drop("__least")
+
+
 def fit_vocabulary(counts: DataFrame, id_col: str, n_docs, min_df: int = 2, max_features: int | None = None,
                    sublinear_tf: bool = False) -> DataFrame:
     """Vocabulary (term, idx, df, total, idf) from (id, term, count) rows.
@@ -52,7 +66,7 @@ def fit_vocabulary(counts: DataFrame, id_col: str, n_docs, min_df: int = 2, max_
     stats = stats.where(F.col("df") >= min_df)
     order = [F.col("total").desc(), F.col("term").asc()]
     if max_features is not None:
-        stats = stats.orderBy(*order).limit(int(max_features))
+        stats = frequent_enough(stats, int(max_features)).orderBy(*order).limit(int(max_features))
     idx = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)) - 1
     n = F.lit(float(n_docs)) if isinstance(n_docs, (int, float)) else n_docs
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)

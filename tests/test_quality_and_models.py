@@ -258,3 +258,33 @@ def test_explanations_match_brute_force(spark):
         rows = sorted(got.get(seq, []))
         assert [(r, t) for r, t, _ in rows] == [(r, t) for r, t, _ in want]
         assert [v for _, _, v in rows] == pytest.approx([v for _, _, v in want])
+
+
+def test_vocabulary_cut_keeps_alphabetical_ties(spark):
+    """The cut leaves the largest totals and, of terms that tie at the cut, the first in the alphabet."""
+    from revlens.operators.features import fit_vocabulary, frequent_enough
+
+    totals = {"a": 1, "b": 5, "c": 3, "d": 3, "e": 3, "f": 9, "g": 1}
+    counts = spark.createDataFrame([(1, t, n) for t, n in totals.items()], "row_no long, term string, count long")
+    for n in range(1, 9):
+        got = [r.term for r in fit_vocabulary(counts, "row_no", 1, 1, n).orderBy("idx").collect()]
+        assert got == sorted(totals, key=lambda t: (-totals[t], t))[:n]
+    stats = counts.select("term", F.col("count").alias("total"))
+    assert {r.term for r in frequent_enough(stats, 3).collect()} == {"b", "c", "d", "e", "f"}
+    assert fit_vocabulary(counts.limit(0), "row_no", 0, 1, 3).count() == 0
+
+
+def test_vectors_match_brute_force(spark):
+    """Made-up term arrays with repeats, unknown terms and none at all."""
+    import math
+
+    rows = spark.createDataFrame([(1, ["x", "y", "x", "q"]), (2, []), (3, ["q"]), (4, ["z"])], "id long, __terms array<string>")
+    idf = {"z": 3.0, "x": 1.0, "y": 2.0}
+    for features, sublinear in (("count", False), ("tfidf", False), ("tfidf", True)):
+        got = M._vectorize(rows, list(idf), list(idf.values()), FeatureSpec(sublinear_tf=sublinear), features)
+        for row in got.collect():
+            found = [row["__terms"].count(t) for t in idf]
+            want = [((1 + math.log(n) if sublinear else n) * idf[t] if features == "tfidf" else n) if n else 0.0
+                    for t, n in zip(idf, found)]
+            norm = math.sqrt(sum(v * v for v in want)) if features == "tfidf" and any(want) else 1.0
+            assert list(row.features.toArray()) == pytest.approx([v / norm for v in want])
