@@ -288,3 +288,18 @@ def test_vectors_match_brute_force(spark):
                     for t, n in zip(idf, found)]
             norm = math.sqrt(sum(v * v for v in want)) if features == "tfidf" and any(want) else 1.0
             assert list(row.features.toArray()) == pytest.approx([v / norm for v in want])
+
+
+def test_stream_scores_equal_table_scores(spark, tmp_path):
+    """The scorer keeps no state, so it takes a stream as it takes a table."""
+    nb = M.fit_naive_bayes(_labelled(spark))
+    texts = read_table(spark, data_dir(), "source_reviews").select("seq", "text")
+    source, out = str(tmp_path / "texts"), str(tmp_path / "scores")
+    texts.write.parquet(source)
+    stream = spark.readStream.schema(texts.schema).parquet(source)
+    query = (M.score_texts(nb, stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got, want = spark.read.parquet(out), M.score_texts(nb, texts)
+    assert got.count() == texts.count()
+    assert got.exceptAll(want).count() == 0
