@@ -274,6 +274,18 @@ def test_vocabulary_cut_keeps_alphabetical_ties(spark):
     assert fit_vocabulary(counts.limit(0), "row_no", 0, 1, 3).count() == 0
 
 
+def test_more_text_is_counted_in_more_parts(spark, monkeypatch):
+    """A task's share of the terms stays the same size; texts with the same id are still counted as one."""
+    from revlens.operators import features
+
+    monkeypatch.setattr(features, "PART_CHARACTERS", 100)
+    rows = spark.createDataFrame([(i // 2, "good good lamp") for i in range(1000)], "row_no long, review_text string")
+    counts = features.term_counts(rows, "row_no", "review_text", 1, 1)
+    assert counts.rdd.getNumPartitions() == 140  # 14,000 characters
+    assert {(r.term, r["count"]) for r in counts.collect()} == {("good", 4), ("lamp", 2)} and counts.count() == 1000
+    assert features.term_counts(rows.limit(0), "row_no", "review_text").count() == 0
+
+
 def test_vectors_match_brute_force(spark):
     """Made-up term arrays with repeats, unknown terms and none at all."""
     import math
