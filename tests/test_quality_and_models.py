@@ -315,3 +315,47 @@ def test_stream_scores_equal_table_scores(spark, tmp_path):
     got, want = spark.read.parquet(out), M.score_texts(nb, texts)
     assert got.count() == texts.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_terms_of_whole_texts_match_brute_force(spark, monkeypatch):
+    """Made-up texts, cut into small slices: totals by class, and vectors of terms of up to three words."""
+    import random
+    from collections import Counter
+
+    from revlens.operators import features, vectorize
+
+    monkeypatch.setattr(vectorize, "WORDS_AT_ONCE", 10)
+    draw = random.Random(5)
+    texts = [" ".join(draw.choice(["ab", "cd", "ef", "ab cd"]) for _ in range(draw.randrange(7))) for _ in range(60)] + [None, "", "gh"]
+    rows = [(i // 2, text, draw.choice([*M.LABELS, None, "other"])) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "row_no long, review_text string, sentiment string")
+
+    def terms(text, least=1):
+        words = (text or "").split()
+        return Counter(" ".join(words[i:i + n]) for n in range(least, 4) for i in range(len(words) - n + 1))
+
+    for least in (1, 2):
+        want = {}
+        for _, text, label in rows:
+            for term, n in terms(text, least).items():
+                found = want.setdefault(term, [0, 0, 0, 0, 0])
+                found[0], found[1] = found[0] + 1, found[1] + n
+                if label in M.LABELS:
+                    found[2 + M.LABELS.index(label)] += n
+        got = features.term_totals(df, "review_text", FeatureSpec(least, 3, 2, 100), "sentiment", M.LABELS).collect()
+        assert {r.term: list(r)[1:] for r in got} == {term: found for term, found in want.items() if found[0] >= 2} and len(got) > 5
+
+    known = ["cd ab ef", "ab", "ab cd", "ef ef ef", "no such"]  # "cd ab" is no term itself
+    words = df.selectExpr("review_text", "split(nullif(review_text, ''), ' ') AS __terms")
+    for row in M._vectorize(words, known, [1.0] * 5, FeatureSpec(1, 3), "count").collect():
+        assert list(row.features.toArray()) == [terms(row.review_text)[term] for term in known]
+
+
+def test_few_texts_are_fitted_in_few_parts(spark, monkeypatch):
+    """A pass over few texts starts few tasks; more text makes more parts."""
+    from revlens.operators import features
+
+    rows = spark.createDataFrame([("made up text",)] * 100, "review_text string").repartition(4)
+    assert features.fit_parts(rows, "review_text") == 1 == features.fit_parts(rows.limit(0), "review_text")
+    monkeypatch.setattr(features, "PART_CHARACTERS", 3)
+    assert features.fit_parts(rows, "review_text") == 50  # 1,200 characters
