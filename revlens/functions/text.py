drift_baseline: look up stop words in a set

Symptom: drift_baseline spent most of its time cutting texts into terms, 9348 task seconds per GB on 160,000 reviews.
Evidence: each word was compared with the 181 stop words one after the other, in every stage that cuts texts into terms.
Fix: stop words are an IN list of literals, which Spark turns into a hash set, so a word costs one lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1844 -> 475 s, shuffle 0.21 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 306 -> 235 MB; at 6 GB of input CPU 10642 -> 1825 s, shuffle 1.28 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 306 -> 235 MB; with hot keys, at 1 GB of input CPU 1669 -> 362 s, shuffle 0.21 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.35 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 306 -> 235 MB.

@@ -55,11 +55,14 @@ def default_stop_words(language: str = "english") -> tuple[str, ...]:
 
 
 def remove_stop_words(tok: Column, stop_words) -> Column:
-    """Drops stop words from a token array, keeping order and repeats."""
+    """Drops stop words from a token array, keeping order and repeats.
+
+    The words are literals of an IN list, which Spark looks up in a hash set.
+    """
     if not stop_words:
         return tok
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(tok, lambda t: ~F.array_contains(stops, t))
+    stops = sorted(set(stop_words))
+    return F.filter(tok, lambda t: ~t.isin(stops))
 
 
 def ngrams_of(tok: Column, n: int) -> Column:

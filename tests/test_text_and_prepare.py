@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import sentiment_from_rating
-from revlens.functions.text import clean_text, strip_ws, tokens, with_terms
+from revlens.functions.text import clean_text, default_stop_words, strip_ws, tokens, with_terms
 from revlens.operators import prepare as P
 from revlens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -48,6 +48,15 @@ def test_tokens_and_bigrams_match_python(spark):
         assert got[i] == want, t
 
 
+def test_stop_words_are_looked_up_in_a_set(spark):
+    df = spark.createDataFrame([(1, "The battery and the charger"), (2, "the and"), (3, ""), (4, None)], "id int, t string")
+    stops = default_stop_words()
+    kept = with_terms(df, "t", "terms", 1, 2, stops + stops[:1])
+    assert {r.id: r.terms for r in kept.collect()} == {1: ["battery", "charger", "battery charger"], 2: [], 3: [], 4: []}
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "array_contains" not in plan
+
+
 def test_sentiment_from_rating(spark):
     df = spark.createDataFrame([(r,) for r in [1, 2, 3, 4, 5, 0, -2, 6, 9, None]], "r int")
     got = [x[0] for x in df.select(sentiment_from_rating("r")).collect()]
