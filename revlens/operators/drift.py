feature_drift: store the tracked terms, count no others for the moments

Symptom: feature_drift used 3427 task seconds per GB on 160,000 reviews, nearly all of them cutting texts into terms and counting these.
Evidence: the 50 tracked terms were worked out anew for steps that read them, and the idf and the weights each counted every term of every text to keep those 50.
Fix: the tracked terms are stored with the number of texts that hold them, which gives the baseline's idf; a semi join drops other terms before they are counted. drift_baseline does the same, and takes means and variances from one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 627 s, shuffle 0.17 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 306 -> 235 MB; at 6 GB of input CPU 6001 -> 1884 s, shuffle 1.05 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.74 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 306 -> 235 MB; with hot keys, at 1 GB of input CPU 1294 -> 578 s, shuffle 0.17 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 306 -> 235 MB.

@@ -20,6 +20,7 @@ from revlens.operators.features import fit_vocabulary, term_counts
 from revlens.operators.feedback import feedback_time
 from revlens.operators.quality import length_stats
 from revlens.operators.ranking import running_totals
+from revlens.session import materialize
 
 DRIFT_THRESHOLD = 0.25
 DEFAULT_CUTOFF = "2026-10-01 00:00:00"
@@ -39,9 +40,9 @@ def id_term_counts(rows: DataFrame, ngram_min: int = 1, ngram_max: int = 2, stop
                    id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
     """(id, term, count) with rows hash-partitioned by id once, up front.
 
-    Counting per (id, term) and every per-row sum later run inside those partitions,
-    and one such table feeds the vocabulary, the top terms and the TF-IDF moments,
-    so each text is tokenized once per report.
+    Counting per (id, term) and every per-row sum later run inside those partitions.
+    The table is worked out anew by each step that reads it, as it is far larger than
+    the texts; steps should store what little they take from it.
     """
     return term_counts(rows, id_col, text_col, ngram_min, ngram_max, _stop(stop_words))
 
@@ -63,25 +64,29 @@ def tracked_vocabulary(rows: DataFrame, n_terms: int = 50, ngram_min: int = 1, n
     return fit_vocabulary(counts, id_col, rows.count(), min_df=1, max_features=n_terms)
 
 
+def only_terms(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of (id, term, count) that hold one of a few terms.
+
+    Spark moves a semi join below the counting, so other terms are dropped uncounted.
+    """
+    return counts.join(F.broadcast(terms.select("term")), "term", "left_semi")
+
+
 def moments_from_counts(counts: DataFrame, terms: DataFrame, n_rows: int, id_col: str = "row_no") -> DataFrame:
     """(term, mean, variance) of L2-normalized TF-IDF weights over ``n_rows`` rows.
 
-    ``counts`` is (id, term, count) partitioned by id; idf is refitted on it for the
-    given terms; weights are normalized over those terms only; rows without them
-    count as zeros. Variance is population variance floored at 0.
+    ``counts`` is (id, term, count) partitioned by id; ``terms`` is the tracked vocabulary,
+    a few rows with the ``df`` that each term has in ``counts``; weights are normalized over
+    those terms only; rows without them count as zeros. Variance is population variance
+    floored at 0.
     """
-    # the tracked vocabulary holds n_terms rows
-    tracked = F.broadcast(terms.select("term"))
-    in_vocab = counts.join(tracked, "term", "inner")
-    df_ = in_vocab.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = tracked.join(df_, "term", "left").select(
-        "term", (F.log(F.lit(1.0 + n_rows) / (F.lit(1.0) + F.coalesce(F.col("df"), F.lit(0)))) + 1.0).alias("idf"))
-    raw = in_vocab.join(F.broadcast(idf), "term").withColumn("__raw", F.col("count") * F.col("idf"))
+    idf = terms.select("term", (F.log(F.lit(1.0 + n_rows) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
+    raw = only_terms(counts, terms).join(F.broadcast(idf), "term").withColumn("__raw", F.col("count") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("__raw") * F.col("__raw")).over(Window.partitionBy(id_col)))
     weights = raw.withColumn("w", F.col("__raw") / norm)
     n = float(max(n_rows, 1))
     sums = weights.groupBy("term").agg(F.sum("w").alias("s1"), F.sum(F.col("w") * F.col("w")).alias("s2"))
-    out = tracked.join(sums, "term", "left").select(
+    out = terms.select("term").join(sums, "term", "left").select(
         "term", (F.coalesce(F.col("s1"), F.lit(0.0)) / n).alias("mean"),
         (F.coalesce(F.col("s2"), F.lit(0.0)) / n).alias("__m2"))
     return out.select("term", "mean", F.greatest(F.col("__m2") - F.col("mean") * F.col("mean"),
@@ -90,9 +95,11 @@ def moments_from_counts(counts: DataFrame, terms: DataFrame, n_rows: int, id_col
 
 def tfidf_moments(rows: DataFrame, terms: DataFrame, ngram_min: int = 1, ngram_max: int = 2, stop_words=None,
                   id_col: str = "row_no", text_col: str = "review_text") -> DataFrame:
-    """(term, mean, variance) of L2-normalized TF-IDF weights over ALL rows (see moments_from_counts)."""
-    counts = id_term_counts(rows, ngram_min, ngram_max, stop_words, id_col, text_col)
-    return moments_from_counts(counts, terms, rows.count(), id_col)
+    """(term, mean, variance) of L2-normalized TF-IDF weights over ALL rows, with the idf fitted on them."""
+    counts = only_terms(id_term_counts(rows, ngram_min, ngram_max, stop_words, id_col, text_col), terms)
+    fitted = terms.select("term").join(term_stats(counts), "term", "left").select(
+        "term", F.coalesce(F.col("df"), F.lit(0)).alias("df"))
+    return moments_from_counts(counts, fitted, rows.count(), id_col)
 
 
 def drift_baseline(rows: DataFrame, n_terms: int = 50, vocabulary_cap: int = 100,
@@ -101,7 +108,8 @@ def drift_baseline(rows: DataFrame, n_terms: int = 50, vocabulary_cap: int = 100
 
     Sections: sentiment_prior, rating_prior (shares), length (mean, variance,
     median, p95, p99, min, max), vocabulary_size (min(cap, terms)), tfidf_mean and tfidf_variance per tracked term.
-    The tracked terms are the n_terms most frequent of the same term counts.
+    The tracked terms are the n_terms most frequent of the same term counts. The size is
+    capped, so the leading terms tell both; these few are stored, as several steps read them.
     """
     total = F.sum("n").over(Window.partitionBy(F.lit(0)))
     s_prior = (rows.groupBy(F.col("sentiment").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("n"))
@@ -114,16 +122,17 @@ def drift_baseline(rows: DataFrame, n_terms: int = 50, vocabulary_cap: int = 100
                                               [("length", k, F.col(k).cast("double")) for k in keys])).alias("r")
                           ).select("r.*")
     counts = id_term_counts(rows, 1, 2, stop_words, id_col, text_col)
-    per_term = term_stats(counts)
-    vocab_size = per_term.groupBy().agg(F.least(F.count(F.lit(1)), F.lit(vocabulary_cap)).cast("double")
+    leading = materialize(most_frequent(term_stats(counts), max(n_terms, vocabulary_cap)), "leading-terms")
+    vocab_size = leading.groupBy().agg(F.least(F.count(F.lit(1)), F.lit(vocabulary_cap)).cast("double")
                                         .alias("value")).select(F.lit("vocabulary_size").alias("section"),
                                                                 F.lit("terms").alias("key"), "value")
-    moments = moments_from_counts(counts, most_frequent(per_term, n_terms), rows.count(), id_col)
-    means = moments.select(F.lit("tfidf_mean").alias("section"), F.col("term").alias("key"), F.col("mean").alias("value"))
-    variances = moments.select(F.lit("tfidf_variance").alias("section"), F.col("term").alias("key"),
-                               F.col("variance").alias("value"))
+    moments = moments_from_counts(counts, most_frequent(leading, n_terms), rows.count(), id_col)
+    tfidf = moments.select(F.explode(long_rows(["section", "key", "value"],
+                                               [("tfidf_mean", F.col("term"), F.col("mean")),
+                                                ("tfidf_variance", F.col("term"), F.col("variance"))])).alias("r")
+                           ).select("r.*")
     out = s_prior
-    for part in (r_prior, length, vocab_size, means, variances):
+    for part in (r_prior, length, vocab_size, tfidf):
         out = out.unionByName(part)
     return out
 
@@ -161,7 +170,7 @@ def feature_drift(baseline: DataFrame, current: DataFrame, n_terms: int = 50, st
     """
     stops = _stop(stop_words)
     base_counts = id_term_counts(baseline, 1, 2, stops, id_col, text_col)
-    tracked = most_frequent(term_stats(base_counts), n_terms).select("term")
+    tracked = materialize(most_frequent(term_stats(base_counts), n_terms), "tracked-terms")  # several steps read it
     ref = moments_from_counts(base_counts, tracked, baseline.count(), id_col)
     lo, hi = current_ngrams or (1, 2)
     cur = tfidf_moments(current, tracked, lo, hi, stops, id_col, text_col)

@@ -1,6 +1,9 @@
 """Feedback log handling, drift and the retraining decision."""
 
+import collections
 import datetime as dt
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +151,55 @@ def test_baseline_sections_and_moments(spark):
     assert all(r.value >= 0 for r in base.where("section = 'tfidf_variance'").collect())
     report = D.drift_report(rows, rows).first()
     assert report.score == pytest.approx(0.0) and report.drift_detected is False
+
+
+ODD_REVIEWS = [(1, "great battery life, great price", "positive", 5), (1, "battery died", "negative", 1),
+               (2, "okay battery", None, 3), (3, None, "neutral", None), (4, "", "neutral", 3), (None, "great case", "positive", 5)]
+
+
+def _odd(spark):
+    """Reviews made up for the test: a repeated id, a missing id, and missing and empty texts."""
+    return spark.createDataFrame(ODD_REVIEWS, "row_no long, review_text string, sentiment string, rating int")
+
+
+def _moments(rows, terms):
+    """Mean and variance of the weights of ``terms``, worked out in plain Python; texts of one id count as one."""
+    found = collections.defaultdict(collections.Counter)
+    for id_, text, *_ in rows:
+        words = re.findall(r"\w{2,}", (text or "").lower())
+        found[id_].update(t for t in words + [f"{a} {b}" for a, b in zip(words, words[1:])] if t in terms)
+    idf = {t: math.log((1 + len(rows)) / (1 + sum(t in c for c in found.values()))) + 1 for t in terms}
+    weights = collections.defaultdict(list)
+    for counts in found.values():
+        norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in counts.items()))
+        for t, n in counts.items():
+            weights[t].append(n * idf[t] / norm)
+    means = {t: sum(weights[t]) / len(rows) for t in terms}
+    return means, {t: max(0.0, sum(w * w for w in weights[t]) / len(rows) - means[t] ** 2) for t in terms}
+
+
+def _cuts(df):
+    """How often a query cuts its texts into words."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+
+def test_baseline_cuts_texts_once_for_its_moments(spark):
+    base = D.drift_baseline(_odd(spark), n_terms=4, vocabulary_cap=6)
+    assert _cuts(base) == 1
+    got = collections.defaultdict(dict)
+    for r in base.collect():
+        got[r.section][r.key] = r.value
+    means, variances = _moments(ODD_REVIEWS, ["battery", "great", "battery died", "battery life"])
+    assert got["tfidf_mean"] == pytest.approx(means) and got["tfidf_variance"] == pytest.approx(variances)
+    assert got["vocabulary_size"] == {"terms": 6.0}
+    none = D.drift_baseline(_odd(spark).limit(0))
+    assert [(r.section, r.value) for r in none.where("section not in ('length')").collect()] == [("vocabulary_size", 0.0)]
+
+
+def test_feature_drift_fits_idf_on_each_side(spark):
+    now = [(7, "battery price, battery case", "neutral", 3), (7, "great", "positive", 5), (8, None, None, None)]
+    drift = D.feature_drift(_odd(spark), spark.createDataFrame(now, _odd(spark).schema), n_terms=4)
+    terms = ["battery", "great", "battery died", "battery life"]
+    want = [sum(abs(c[t] - b[t]) / max(b[t], 0.001) for t in terms) / 4 for b, c in zip(_moments(ODD_REVIEWS, terms), _moments(now, terms))]
+    assert list(drift.first()) == pytest.approx(want)
+    assert _cuts(drift) <= 3
