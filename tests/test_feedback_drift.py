@@ -203,3 +203,15 @@ def test_feature_drift_fits_idf_on_each_side(spark):
     want = [sum(abs(c[t] - b[t]) / max(b[t], 0.001) for t in terms) / 4 for b, c in zip(_moments(ODD_REVIEWS, terms), _moments(now, terms))]
     assert list(drift.first()) == pytest.approx(want)
     assert _cuts(drift) <= 3
+
+
+def test_report_on_odd_reviews_cuts_texts_no_more_than_feature_drift(spark):
+    now = spark.createDataFrame([(7, "battery price", "neutral", 3), (7, None, None, None)], _odd(spark).schema)
+    report, features = D.drift_report(_odd(spark), now, n_terms=4), D.feature_drift(_odd(spark), now, n_terms=4)
+    assert _cuts(report) == _cuts(features) <= 3
+    got, want = report.first(), features.first()
+    length = sum(len(text or "") for _, text, *_ in ODD_REVIEWS) / len(ODD_REVIEWS)
+    assert got.length_delta == pytest.approx(abs(len("battery price") / 2 - length) / length)
+    assert got.label_delta == pytest.approx((2 / 6 + 1 / 6 + abs(2 / 6 - 1 / 2) + abs(1 / 6 - 1 / 2)) / 2)
+    assert (got.mean_delta, got.variance_delta) == pytest.approx(tuple(want))
+    assert got.score == max(got[:4]) and got.drift_detected is True
